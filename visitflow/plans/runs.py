@@ -143,3 +143,246 @@ def parse_mixed_dates(spark, tables_dir):
     v = _visits(spark, tables_dir)
     d = F.col("visit_date")
     return v.select("export_file", "export_row", "visit_date", clean_date(d).alias("visit_date_clean"), date_ok(d).alias("ok"))
+
+
+# Step two over flat_visits --------------------------------------------------------
+
+FLAT_NUMERIC_TEXT = ["pageviews_text"]
+
+
+def _flat(spark, tables_dir):
+    return table(spark, tables_dir, "flat_visits")
+
+
+def _cleaned(spark, tables_dir):
+    from visitflow.plans.cleaning import clean_table
+
+    return clean_table(_flat(spark, tables_dir), FLAT_NUMERIC_TEXT)
+
+
+def select_by_role(spark, tables_dir):
+    from visitflow.operators.clean import column_roles
+
+    return column_roles(_flat(spark, tables_dir))
+
+
+def clean_text_whitespace(spark, tables_dir):
+    from visitflow.operators.clean import clean_text_columns
+    from visitflow.operators.profile import text_columns
+
+    df = _flat(spark, tables_dir)
+    cols = text_columns(df)
+    return clean_text_columns(df.select(*cols), cols)
+
+
+def count_invalid_numbers(spark, tables_dir):
+    from visitflow.operators.clean import count_invalid_numbers as count
+
+    return count(_flat(spark, tables_dir), FLAT_NUMERIC_TEXT)
+
+
+def iqr_outlier_counts(spark, tables_dir):
+    from visitflow.operators.clean import iqr_outliers
+
+    df = _flat(spark, tables_dir)
+    return iqr_outliers(df, ["update_count", "revenue", "session_seconds", "hits_count"])
+
+
+def normalize_categories(spark, tables_dir):
+    from visitflow.operators.clean import MAX_CATEGORY_VALUES, clean_text_columns, exact_distinct_counts, is_date_name
+    from visitflow.operators.profile import text_columns
+
+    df = _flat(spark, tables_dir)
+    cols = [c for c in text_columns(df) if not is_date_name(c)]
+    cleaned = clean_text_columns(df.select(*cols), cols)
+    before = exact_distinct_counts(cleaned, cols)
+    lowered = cleaned.select(*[F.lower(F.col(c)).alias(c) for c in cols])
+    after = exact_distinct_counts(lowered, cols).withColumnRenamed("distinct_values", "lowered_values")
+    normalized = F.col("distinct_values") < MAX_CATEGORY_VALUES
+    return before.join(after, "column").select(
+        "column",
+        "distinct_values",
+        normalized.alias("normalized"),
+        F.when(normalized, F.col("lowered_values")).otherwise(F.col("distinct_values")).alias("distinct_after"),
+    )
+
+
+def clean_flat_visits(spark, tables_dir):
+    return _cleaned(spark, tables_dir).clean
+
+
+def profile_numeric_columns(spark, tables_dir):
+    return _cleaned(spark, tables_dir).numeric_profile
+
+
+def approx_numeric_profile(spark, tables_dir):
+    from visitflow.operators.profile import profile_numeric
+
+    clean = _cleaned(spark, tables_dir).clean
+    return profile_numeric(clean, ["update_count", "revenue", "session_seconds", "hits_count", "is_mobile"], approx=True)
+
+
+def profile_text_columns(spark, tables_dir):
+    return _cleaned(spark, tables_dir).text_profile
+
+
+def top_values(spark, tables_dir):
+    return _cleaned(spark, tables_dir).top_values
+
+
+def cleaning_change_ledger(spark, tables_dir):
+    return _cleaned(spark, tables_dir).ledger
+
+
+def approx_category_cardinality(spark, tables_dir):
+    from visitflow.operators.clean import MAX_CATEGORY_VALUES, clean_text_columns, distinct_counts
+    from visitflow.operators.profile import text_columns
+
+    df = _flat(spark, tables_dir)
+    cols = text_columns(df)
+    counts = distinct_counts(clean_text_columns(df.select(*cols), cols), cols)
+    return counts.select("column", "approx_distinct", (F.col("approx_distinct") < MAX_CATEGORY_VALUES).alias("likely_category"))
+
+
+def split_hit_outliers(spark, tables_dir):
+    from visitflow.operators.routing import outlier_flag
+
+    df = _flat(spark, tables_dir)
+    return df.select("visit_id", "hits_count", outlier_flag("hits_count").alias("outlier"))
+
+
+# Checks on the shared tables ------------------------------------------------------
+
+
+def clean_document_text(spark, tables_dir):
+    from visitflow.functions.text import clean_text
+
+    docs = table(spark, tables_dir, "documents")
+    return docs.select("doc_id", clean_text(F.col("text")).alias("text"))
+
+
+def profile_lineitem_numeric(spark, tables_dir):
+    from visitflow.operators.profile import numeric_columns, profile_numeric
+
+    li = table(spark, tables_dir, "lineitem")
+    return profile_numeric(li, numeric_columns(li))
+
+
+def normalize_part_types(spark, tables_dir):
+    from visitflow.plans.cleaning import apply_cleaning, plan_cleaning
+
+    part = table(spark, tables_dir, "part").select("p_partkey", "p_name", "p_brand", "p_type")
+    plan = plan_cleaning(part)
+    return apply_cleaning(part, plan)
+
+
+def iqr_outliers_events_value(spark, tables_dir):
+    from visitflow.operators.clean import iqr_outliers
+
+    return iqr_outliers(table(spark, tables_dir, "events"), ["value"])
+
+
+def top_values_documents(spark, tables_dir):
+    from visitflow.operators.profile import top_values as top
+
+    return top(table(spark, tables_dir, "documents"), ["lang", "source"])
+
+
+# Damaged flat exports over export_lines --------------------------------------------
+
+
+def _lines(spark, tables_dir):
+    return table(spark, tables_dir, "export_lines")
+
+
+def count_file_lines(spark, tables_dir):
+    from visitflow.sources.exports import count_lines
+
+    return count_lines(_lines(spark, tables_dir))
+
+
+def detect_file_encoding(spark, tables_dir):
+    from visitflow.sources.exports import file_encodings
+
+    return file_encodings(_lines(spark, tables_dir))
+
+
+def read_export_salvage(spark, tables_dir):
+    from visitflow.sources.exports import read_salvage
+
+    return read_salvage(_lines(spark, tables_dir))
+
+
+def quarantine_bad_lines(spark, tables_dir):
+    from visitflow.sources.exports import quarantine_lines
+
+    return quarantine_lines(_lines(spark, tables_dir))
+
+
+def conform_columns(spark, tables_dir):
+    from visitflow.sources.exports import conform_columns as conform
+
+    return conform(_lines(spark, tables_dir))
+
+
+def read_export_tolerant(spark, tables_dir):
+    from visitflow.sources.exports import read_tolerant
+
+    kept, _ = read_tolerant(_lines(spark, tables_dir))
+    return kept
+
+
+def encoding_mismatch_report(spark, tables_dir):
+    from visitflow.operators.reconcile import encoding_mismatches
+    from visitflow.sources.exports import file_encodings
+
+    detected = file_encodings(_lines(spark, tables_dir))
+    return encoding_mismatches(table(spark, tables_dir, "export_manifest"), detected)
+
+
+def manifest_reconciliation(spark, tables_dir):
+    from visitflow.operators.reconcile import reconcile_manifest
+
+    return reconcile_manifest(
+        table(spark, tables_dir, "export_manifest"), table(spark, tables_dir, "visit_exports"), _lines(spark, tables_dir)
+    )
+
+
+def record_reconciliation(spark, tables_dir):
+    from visitflow.operators.reconcile import reconcile_records
+
+    return reconcile_records(_lines(spark, tables_dir))
+
+
+def clean_damaged_export_tolerant(spark, tables_dir):
+    from visitflow.plans.exports import run_tolerant
+    from visitflow.session import scratch_dir
+
+    return run_tolerant(_lines(spark, tables_dir), scratch_dir(spark, "clean-tolerant"))
+
+
+def clean_damaged_export_salvage(spark, tables_dir):
+    from visitflow.plans.exports import run_salvage
+    from visitflow.session import scratch_dir
+
+    return run_salvage(_lines(spark, tables_dir), scratch_dir(spark, "clean-salvage"))
+
+
+def clean_summary(spark, tables_dir):
+    from visitflow.plans.exports import clean_summary as summary
+    from visitflow.sources.exports import header_names, read_tolerant
+
+    lines = _lines(spark, tables_dir)
+    names = header_names(lines)
+    kept, rejects = read_tolerant(lines, names)
+    return summary(kept, rejects, names, names)
+
+
+def write_clean_csv(spark, tables_dir):
+    from visitflow.session import scratch_dir
+    from visitflow.sources.sinks import read_csv_text, write_csv
+
+    clean = _cleaned(spark, tables_dir).clean
+    target = scratch_dir(spark, "clean-csv")
+    write_csv(clean, target)
+    return read_csv_text(spark, target, clean.columns)
