@@ -9,6 +9,10 @@ Two dialects are used for damaged flat exports:
 
 In both, a quote only opens a quoted field at the start of a field; after the closing
 quote, characters up to the next delimiter are kept as written.
+
+Every repeated group matches whole runs of ordinary characters (``[^"]++``), never one
+character per iteration: Java's regular expressions recurse once per iteration of an
+alternation, and a per-character loop overflows the stack on long fields.
 """
 
 from __future__ import annotations
@@ -22,24 +26,24 @@ NULL_TOKENS = [
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 
-_SALVAGE_QUOTED = r'"(?:[^"]|"")*+"[^,]*+'
+_SALVAGE_QUOTED = r'"(?:[^"]++|"")*+"[^,]*+'
 _SALVAGE_FIELD = rf'({_SALVAGE_QUOTED}|(?!")[^,]*+),'
 
-_TOLERANT_QUOTED = r'"(?:[^"\\]|""|\\[\s\S])*+"[^,]*+'
+_TOLERANT_QUOTED = r'"(?:[^"\\]++|""|\\[\s\S])*+"[^,]*+'
 _TOLERANT_FIELD = rf' *+({_TOLERANT_QUOTED}|(?!")[^,]*+),'
 
 # Open quoted field running to the end of the text (a record that continues).
-_TOLERANT_OPEN_TAIL = r' *+"(?:[^"\\]|""|\\[\s\S])*+$'
+_TOLERANT_OPEN_TAIL = r' *+"(?:[^"\\]++|""|\\[\s\S])*+$'
 _TOLERANT_COMPLETE = rf'(?: *+(?:{_TOLERANT_QUOTED}|(?!")[^,]*+),)*+'
 
 # Line shapes for record assembly (see :mod:`visitflow.sources.exports`).
 OPENS_FROM_START = rf'^{_TOLERANT_COMPLETE}{_TOLERANT_OPEN_TAIL}'
-CLOSES_FROM_QUOTED = r'^(?:[^"\\]|""|\\[\s\S])*+"'
-OPEN_AFTER_CLOSE = rf'^(?:[^"\\]|""|\\[\s\S])*+"[^,]*+,{_TOLERANT_COMPLETE}{_TOLERANT_OPEN_TAIL}'
+CLOSES_FROM_QUOTED = r'^(?:[^"\\]++|""|\\[\s\S])*+"'
+OPEN_AFTER_CLOSE = rf'^(?:[^"\\]++|""|\\[\s\S])*+"[^,]*+,{_TOLERANT_COMPLETE}{_TOLERANT_OPEN_TAIL}'
 
 
 def _unquote(field: Column, escapes: str) -> Column:
-    parts = r'^ *"((?:[^"\\]|""|\\[\s\S])*)"(.*)$' if escapes else r'^"((?:[^"]|"")*)"(.*)$'
+    parts = r'(?s)^ *"((?:[^"\\]++|""|\\[\s\S])*+)"(.*)$' if escapes else r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
     inner = F.regexp_extract(field, parts, 1)
     tail = F.regexp_extract(field, parts, 2)
     unescaped = F.regexp_replace(inner, escapes or '""', '"')

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitflow.functions.bind import let
+
 # (format name, full-match pattern, meaning of each captured group in order).
 DATE_FORMATS = [
     ("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "dMy"),
@@ -37,24 +39,28 @@ def _attempt(text: Column, pattern: str, order: str) -> Column:
     return F.when(text.rlike(pattern) & real_day & real_time, canonical)
 
 
-def parse_mixed_date(c: Column, formats=None) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text for a date in any of ``formats``, else null."""
-    text = F.trim(c)
+def _parse_bound(text: Column, formats=None) -> Column:
     return F.coalesce(*[_attempt(text, pattern, order) for _, pattern, order in (formats or DATE_FORMATS)])
 
 
+def parse_mixed_date(c: Column, formats=None) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text for a date in any of ``formats``, else null.
+
+    The trimmed text is computed once per row and shared by every format attempt."""
+    return let(F.trim(c), lambda t: _parse_bound(t, formats))
+
+
 def clean_date(c: Column, formats=None) -> Column:
     """The canonical date text when ``c`` reads as a date, otherwise ``c`` unchanged."""
-    return F.coalesce(parse_mixed_date(c, formats), c)
+    return let(c, lambda v: F.coalesce(let(F.trim(v), lambda t: _parse_bound(t, formats)), v))
 
 
 def date_ok(c: Column, formats=None) -> Column:
     """Whether ``c`` reads as a date; null for null input."""
-    return F.when(c.isNotNull(), parse_mixed_date(c, formats).isNotNull())
+    return let(c, lambda v: F.when(v.isNotNull(), parse_mixed_date(v, formats).isNotNull()))
 
 
 def is_compact_date(c: Column) -> Column:
     """Whether a value's text is a real ``yyyyMMdd`` date (used to decide if a numeric
     column whose name says 'date' really holds dates)."""
-    text = c.cast("string")
-    return _attempt(text, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "yMd").isNotNull()
+    return let(c.cast("string"), lambda t: _attempt(t, r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "yMd").isNotNull())

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.functions.bind import let
+
 # Strings of either quoting style, or a bare Python constant outside any string.
 STRING_OR_CONSTANT = r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')|\b(True|False|None)\b"""
 
@@ -46,21 +48,10 @@ def literal_to_json(text: Column) -> Column:
     for word, literal in (("True", "true"), ("False", "false"), ("None", "null")):
         marked = F.replace(marked, F.lit(_MARK + word), F.lit(literal))
     unmarked = F.replace(marked, F.lit(_MARK), F.lit(""))
-    hex_fixed = F.regexp_replace(unmarked, HEX_ESCAPE, "$1\\\\u00$2")
-    return F.when(F.instr(unmarked, "\\x") > 0, hex_fixed).otherwise(unmarked)
-
-
-def _read_one_value(text: Column) -> Column:
-    """Parse ``text`` as exactly one value, or null.
-
-    The reader stops after the first complete value, so the text is wrapped as the
-    first element of a two-element list ending in a marker string: any stray text after
-    the value either breaks the list or changes its length.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(',"' + _MARK + '"]'))
-    items = as_list(F.from_json(wrapped, "variant", _READ_OPTIONS))
-    whole = (F.size(items) == 2) & (F.try_element_at(items, F.lit(2)).cast("string") == F.lit(_MARK))
-    return F.when(whole, F.try_element_at(items, F.lit(1)))
+    return let(
+        unmarked,
+        lambda u: F.when(F.instr(u, "\\x") > 0, F.regexp_replace(u, HEX_ESCAPE, "$1\\\\u00$2")).otherwise(u),
+    )
 
 
 def _wrap(text: Column) -> Column:
@@ -71,33 +62,40 @@ def _whole(items: Column) -> Column:
     return (F.size(items) == 2) & (F.try_element_at(items, F.lit(2)).cast("string") == F.lit(_MARK))
 
 
-def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v") -> DataFrame:
-    """Add ``{c}{suffix}`` VARIANT columns holding each cell of ``columns`` parsed.
+def _read_one_value(text: Column, otherwise: Column | None = None) -> Column:
+    """Parse ``text`` as exactly one value; ``otherwise`` (or null) when it does not.
 
-    Same result as :func:`parse_cell`, planned as three projections so each parse
-    runs once per cell: a direct read, a rewrite-and-read only for cells the direct
-    read rejected, then the pick.
+    The reader stops after the first complete value, so the text is wrapped as the
+    first element of a two-element list ending in a marker string: any stray text after
+    the value either breaks the list or changes its length. The parsed list is bound
+    once, and ``otherwise`` is only evaluated for rows that failed.
     """
-    first = {c: f"__first_{c}" for c in columns}
-    second = {c: f"__second_{c}" for c in columns}
-    step1 = df.select("*", *[F.from_json(_wrap(F.col(c)), "array<variant>", _READ_OPTIONS).alias(first[c]) for c in columns])
-    retry = {c: F.when(F.col(c).isNotNull() & ~F.coalesce(_whole(F.col(first[c])), F.lit(False)), literal_to_json(F.col(c))) for c in columns}
-    step2 = step1.select("*", *[F.from_json(_wrap(retry[c]), "array<variant>", _READ_OPTIONS).alias(second[c]) for c in columns])
-    picked = [
-        F.when(_whole(F.col(first[c])), F.try_element_at(F.col(first[c]), F.lit(1)))
-        .when(_whole(F.col(second[c])), F.try_element_at(F.col(second[c]), F.lit(1)))
-        .alias(f"{c}{suffix}")
-        for c in columns
-    ]
-    return step2.select(*[F.col(f"`{n}`") for n in df.columns], *picked)
+    items = F.from_json(_wrap(text), "array<variant>", _READ_OPTIONS)
+    fallback = otherwise if otherwise is not None else F.lit(None).cast("variant")
+    return let(items, lambda a: F.when(_whole(a), F.try_element_at(a, F.lit(1))).otherwise(fallback))
 
 
 def parse_cell(text: Column) -> Column:
     """Parse a JSON or Python-literal cell to ``VARIANT``; null when it does not parse.
 
-    Null input gives null. Truncated text, or text after the closing bracket, gives null.
+    Valid JSON (single-quoted strings accepted) is read directly; only cells that fail
+    are rewritten and read a second time. Null input gives null; truncated text, or text
+    after the closing bracket, gives null.
+    """
+    return _read_one_value(text, _read_one_value(literal_to_json(text)))
+
+
+def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v") -> DataFrame:
+    """Add ``{c}{suffix}`` VARIANT columns holding each cell of ``columns`` parsed.
+
+    The parsed values come out of a one-row generator (``inline``). Catalyst may merge a
+    projection into the expressions that use it, repeating an expensive parse once per
+    use; a generator's output is computed once per row and then only referenced.
     """
-    return F.coalesce(_read_one_value(text), _read_one_value(literal_to_json(text)))
+    if not columns:
+        return df
+    parsed = F.struct(*[parse_cell(F.col(f"`{c}`")).alias(f"{c}{suffix}") for c in columns])
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def as_object(v: Column) -> Column:

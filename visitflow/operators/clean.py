@@ -126,18 +126,23 @@ def iqr_outliers(df: DataFrame, columns: list[str], k: float = IQR_FACTOR) -> Da
     )
 
 
-def distinct_counts(df: DataFrame, columns: list[str], exact_below: int = 2 * MAX_CATEGORY_VALUES) -> DataFrame:
+def distinct_counts(
+    df: DataFrame, columns: list[str], exact_below: int = 2 * MAX_CATEGORY_VALUES, rsd: float = 0.05
+) -> DataFrame:
     """``(column, approx_distinct, exact)`` per text column: distinct non-null values.
 
-    One pass estimates every column with HyperLogLog++; a second pass counts exactly
-    only the columns whose estimate is below ``exact_below``. With few distinct values a
-    HyperLogLog++ estimate can only come out low (register collisions), never much high,
-    so every column with fewer than ``exact_below / 2`` values is counted exactly, and
-    the exact pass only shuffles low-cardinality columns.
+    One pass estimates every column with HyperLogLog++ (relative error ``rsd``); a second
+    pass counts exactly only the columns whose estimate is below ``exact_below``. For few
+    distinct values the sketch uses linear counting over m registers: n values fill at
+    most n registers, so the estimate is at most m*ln(m/(m-n)), about n*(1 + n/2m). With
+    rsd 0.05 (m = 512) a column with fewer than 20 values estimates below 19.4, far under
+    ``exact_below`` = 40, so every small column is counted exactly and the exact pass
+    only shuffles low-cardinality columns. Larger sketches (smaller ``rsd``) cost far
+    more per row; 0.05 is enough for the decision.
     """
     if not columns:
         return df.sparkSession.createDataFrame([], "column string, approx_distinct bigint, exact bigint")
-    est = df.agg(*[F.approx_count_distinct(_q(c), 0.01).alias(c) for c in columns]).collect()[0]
+    est = df.agg(*[F.approx_count_distinct(_q(c), rsd).alias(c) for c in columns]).collect()[0]
     small = [c for c in columns if est[c] < exact_below]
     exact = {}
     if small:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitflow.functions.bind import let
 from visitflow.functions.jsoncells import as_list, as_object, parse_columns, value_text
 
 OBJECT_COLUMNS = ("device", "geo", "traffic_src")
@@ -65,8 +66,7 @@ def parse_visit_cells(df: DataFrame, columns=JSON_COLUMNS) -> DataFrame:
 def hits_count(hits_v: Column) -> Column:
     """Length of the parsed hits list, non-object elements included; null when the cell
     is null, unparseable or not a list."""
-    items = as_list(hits_v)
-    return F.when(items.isNotNull(), F.size(items).cast("bigint"))
+    return let(as_list(hits_v), lambda items: F.when(items.isNotNull(), F.size(items).cast("bigint")))
 
 
 def _indexed_hits(hits_v: Column, index_base: int) -> Column:
@@ -95,6 +95,10 @@ def _hit_name(h: Column, *parts) -> Column:
 
 def hit_field_pairs(hits_v: Column, index_base: int = 1) -> Column:
     """Scalar, null and empty-list fields of every object hit as ``hits_{i}_{key}``."""
+    return _field_pairs(_indexed_hits(hits_v, index_base))
+
+
+def _field_pairs(indexed: Column) -> Column:
 
     def per_hit(h: Column) -> Column:
         scalar = F.filter(h["kv"], lambda e: e["obj"].isNull() & (e["arr"].isNull() | (F.size(e["arr"]) == 0)))
@@ -105,11 +109,15 @@ def hit_field_pairs(hits_v: Column, index_base: int = 1) -> Column:
             ),
         )
 
-    return _flat(F.transform(_indexed_hits(hits_v, index_base), per_hit))
+    return _flat(F.transform(indexed, per_hit))
 
 
 def hit_object_pairs(hits_v: Column, index_base: int = 1) -> Column:
     """Object fields of every hit, one level deep, as ``hits_{i}_{key}_{sub}``."""
+    return _object_pairs(_indexed_hits(hits_v, index_base))
+
+
+def _object_pairs(indexed: Column) -> Column:
 
     def per_hit(h: Column) -> Column:
         objects = F.filter(h["kv"], lambda e: e["obj"].isNotNull())
@@ -123,12 +131,16 @@ def hit_object_pairs(hits_v: Column, index_base: int = 1) -> Column:
             )
         )
 
-    return _flat(F.transform(_indexed_hits(hits_v, index_base), per_hit))
+    return _flat(F.transform(indexed, per_hit))
 
 
 def hit_list_pairs(hits_v: Column, index_base: int = 1) -> Column:
     """Non-empty list fields of every hit: ``hits_{i}_{key}_count`` and the fields of the
     first element as ``hits_{i}_{key}_{base}_{sub}``."""
+    return _list_pairs(_indexed_hits(hits_v, index_base), index_base)
+
+
+def _list_pairs(indexed: Column, index_base: int) -> Column:
 
     def per_list(h: Column, e: Column) -> Column:
         count = F.array(_pair(_hit_name(h, "_", e["key"], "_count"), F.size(e["arr"]).cast("string")))
@@ -142,7 +154,15 @@ def hit_list_pairs(hits_v: Column, index_base: int = 1) -> Column:
         lists = F.filter(h["kv"], lambda e: e["arr"].isNotNull() & (F.size(e["arr"]) > 0))
         return _flat(F.transform(lists, lambda e: per_list(h, e)))
 
-    return _flat(F.transform(_indexed_hits(hits_v, index_base), per_hit))
+    return _flat(F.transform(indexed, per_hit))
+
+
+def hit_pairs(hits_v: Column, index_base: int = 1) -> Column:
+    """Fields, objects and lists of every hit, in that order, classifying each hit once."""
+    return let(
+        _indexed_hits(hits_v, index_base),
+        lambda hh: F.concat(_field_pairs(hh), _object_pairs(hh), _list_pairs(hh, index_base)),
+    )
 
 
 def object_pairs(v: Column, column: str) -> Column:
@@ -171,7 +191,12 @@ def hits_count_pairs(hits_v: Column) -> Column:
 
 def last_wins(pairs: Column) -> Column:
     """Drop earlier pairs whose name repeats later in the array (order otherwise kept
-    for rows without repeats; rows with repeats come out sorted by name)."""
+    for rows without repeats; rows with repeats come out sorted by name). The pairs are
+    built once per row and shared by the check and the deduplication."""
+    return let(pairs, _last_wins_bound)
+
+
+def _last_wins_bound(pairs: Column) -> Column:
     names = F.transform(pairs, lambda p: p["name"])
     numbered = F.array_sort(
         F.transform(pairs, lambda p, i: F.struct(p["name"].alias("name"), i.alias("pos"), p["value"].alias("value")))
@@ -189,7 +214,7 @@ def expanded_pairs(parsed: DataFrame, index_base: int = 1) -> Column:
     parts = []
     if "hits_v" in cols:
         h = F.col("hits_v")
-        parts += [hits_count_pairs(h), hit_field_pairs(h, index_base), hit_object_pairs(h, index_base), hit_list_pairs(h, index_base)]
+        parts += [hits_count_pairs(h), hit_pairs(h, index_base)]
     for c in OBJECT_COLUMNS:
         if f"{c}_v" in cols:
             parts.append(object_pairs(F.col(f"{c}_v"), c))
@@ -203,4 +228,4 @@ def expanded_pairs(parsed: DataFrame, index_base: int = 1) -> Column:
 
 def explode_pairs(df: DataFrame, keys: list[str], pairs: Column) -> DataFrame:
     """Long form: one row per (row, generated name)."""
-    return df.select(*keys, F.explode(pairs).alias("p")).select(*keys, F.col("p.name").alias("name"), F.col("p.value").alias("value"))
+    return df.select(*keys, F.inline(pairs))

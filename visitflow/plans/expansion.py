@@ -93,7 +93,8 @@ def expanded(df: DataFrame, index_base: int = 1, keep: list[str] | None = None)
     """Parsed rows with ``hits_count`` and the deduplicated ``pairs`` array."""
     keep = keep or ROW_KEYS
     p = _prepared(df, keep, FL.JSON_COLUMNS)
-    return p.select(*keep, FL.hits_count(F.col("hits_v")).alias("hits_count"), FL.expanded_pairs(p, index_base).alias("pairs"))
+    row = F.struct(FL.hits_count(F.col("hits_v")).alias("hits_count"), FL.expanded_pairs(p, index_base).alias("pairs"))
+    return p.select(*keep, F.inline(F.array(row)))
 
 
 def expand_visits_long(df: DataFrame, index_base: int = 1) -> DataFrame:

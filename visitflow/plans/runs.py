@@ -151,7 +151,9 @@ FLAT_NUMERIC_TEXT = ["pageviews_text"]
 
 
 def _flat(spark, tables_dir):
-    return table(spark, tables_dir, "flat_visits")
+    from visitflow.operators.flatten import spread
+
+    return spread(table(spark, tables_dir, "flat_visits"))
 
 
 def _cleaned(spark, tables_dir):
@@ -240,7 +242,7 @@ def approx_category_cardinality(spark, tables_dir):
 
     df = _flat(spark, tables_dir)
     cols = text_columns(df)
-    counts = distinct_counts(clean_text_columns(df.select(*cols), cols), cols)
+    counts = distinct_counts(clean_text_columns(df.select(*cols), cols), cols, rsd=0.02)
     return counts.select("column", "approx_distinct", (F.col("approx_distinct") < MAX_CATEGORY_VALUES).alias("likely_category"))
 
 
