@@ -289,3 +289,90 @@ def load_current_visits(df: DataFrame) -> DataFrame:
 def numbered_rows(df: DataFrame) -> DataFrame:
     """``row_number`` 1..n in (export_file, export_row) order, independent of splits."""
     return number_rows(df.select(*ROW_KEYS, "visit_id")).select("row_number", *ROW_KEYS, "visit_id")
+
+
+MAX_WIDE_COLUMNS = 20480
+
+
+def generated_names(long: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> list[str]:
+    """Distinct generated names, sorted. Only names reach the Spark driver, and their
+    number is checked: a wider table than ``max_columns`` raises instead of truncating."""
+    names = long.select("name").distinct()
+    count = names.count()
+    if count > max_columns:
+        raise ValueError(f"{count} generated columns exceed the limit of {max_columns}")
+    return sorted(r["name"] for r in names.collect())
+
+
+def _csv_cell(v):
+    needs_quotes = v.rlike('[",\\r\\n]')
+    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs_quotes, quoted).otherwise(v), F.lit(""))
+
+
+def wide_table(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1, outliers: bool | None = None,
+               max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+    """Expanded visits in wide form: copied columns, then one text column per generated
+    name found among the selected rows (``outliers`` True, False, or None for all).
+
+    Each pair learns its column position from a broadcast join with the sorted name
+    list (whose size is capped by ``max_columns``); each row's cells, sorted by position,
+    are rendered as one CSV line with empty fields for absent names, and ``from_csv``
+    turns the line into the wide columns. Work per row is linear in its own pairs,
+    however many columns the table has.
+    """
+    spark = df.sparkSession
+    copied = [c for c in df.columns if c not in FL.JSON_COLUMNS]
+    e = expanded(df, index_base, keep=copied).withColumn("__row", F.monotonically_increasing_id())
+    if outliers is not None:
+        flag = outlier_flag("hits_count", threshold)
+        e = e.where(flag if outliers else ~flag)
+    e = e.checkpoint()
+    long = e.select("__row", F.inline("pairs"))
+    names = generated_names(long, max_columns)
+    if not names:
+        return e.select(*copied)
+    positions = spark.createDataFrame(list(enumerate(names)), "pos int, name string")
+    placed = long.join(F.broadcast(positions), "name").groupBy("__row").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("cells")
+    )
+
+    def piece(c, i):
+        prev = F.when(i == 0, F.lit(-1)).otherwise(F.element_at("cells", i)["pos"])
+        return F.concat(F.repeat(F.lit(","), c["pos"] - prev - 1), F.when(i > 0, F.lit(",")).otherwise(F.lit("")), _csv_cell(c["value"]))
+
+    last = F.element_at("cells", -1)["pos"]
+    body = F.concat(
+        F.when(F.element_at("cells", 1)["pos"] > 0, F.lit("")).otherwise(F.lit("")),
+        F.array_join(F.transform("cells", piece), ""),
+        F.repeat(F.lit(","), F.lit(len(names) - 1) - last),
+    )
+    schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    lines = placed.select("__row", body.alias("__line"))
+    wide = lines.select("__row", F.from_csv("__line", schema, {"escape": '"', "mode": "FAILFAST"}).alias("__w"))
+    joined = e.select("__row", *copied).join(wide, "__row", "left")
+    return joined.select(*copied, "__w.*")
+
+
+def run_expansion(df: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
+    """Step one end to end: write the normal and outlier rows as two wide tables with
+    their own column lists (``normal/``, ``outliers/``), unparseable cells (``errors/``),
+    the hit distribution and the run summary (``reports/``). Outputs are overwritten, so
+    a rerun replaces them whole. Returns the per-row routing table."""
+    import os
+
+    from visitflow.sources.sinks import write_csv, write_reports
+
+    for name, flag in (("normal", False), ("outliers", True)):
+        write_csv(wide_table(df, threshold, index_base, outliers=flag), os.path.join(out_dir, name))
+    error_cells(df).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
+    write_reports(
+        {
+            "hits_distribution": hits_summary(df, threshold),
+            "hits_boxplot": hits_boxplot(df),
+            "top_outliers": top_hit_outliers(df, threshold),
+            "summary": expand_summary(df, threshold, index_base),
+        },
+        os.path.join(out_dir, "reports"),
+    )
+    return expand_visits(df, threshold, index_base)

@@ -388,3 +388,7 @@ def write_clean_csv(spark, tables_dir):
     target = scratch_dir(spark, "clean-csv")
     write_csv(clean, target)
     return read_csv_text(spark, target, clean.columns)
+
+
+def expand_visits_wide(spark, tables_dir):
+    return X.wide_table(_visits(spark, tables_dir))
