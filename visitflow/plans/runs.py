@@ -392,3 +392,32 @@ def write_clean_csv(spark, tables_dir):
 
 def expand_visits_wide(spark, tables_dir):
     return X.wide_table(_visits(spark, tables_dir))
+
+
+def write_audit_reports(spark, tables_dir):
+    """Persist the audit of a cleaning run over flat_visits and a tolerant run over the
+    damaged exports, one dataset per report, and return what was written: report name,
+    folder and row count read back from storage."""
+    from visitflow.plans.exports import clean_summary as summary
+    from visitflow.session import scratch_dir
+    from visitflow.sources.exports import header_names, read_tolerant
+    from visitflow.sources.sinks import write_reports
+
+    result = _cleaned(spark, tables_dir)
+    lines = _lines(spark, tables_dir)
+    names = header_names(lines)
+    kept, rejects = read_tolerant(lines, names)
+    clean = result.clean
+    reports = {
+        "summary": summary(kept, rejects, names, names),
+        "original_columns": spark.createDataFrame([(c,) for c in _flat(spark, tables_dir).columns], "column string"),
+        "final_columns": spark.createDataFrame([(c,) for c in clean.columns], "column string"),
+        "numeric_profile": result.numeric_profile,
+        "text_profile": result.text_profile,
+        "top_values": result.top_values,
+        "changes": result.ledger,
+        "errors": rejects,
+    }
+    written = write_reports(reports, scratch_dir(spark, "audit"))
+    rows = [(name, path, spark.read.json(path).count()) for name, path in written.items()]
+    return spark.createDataFrame(rows, "report string, path string, rows bigint")
