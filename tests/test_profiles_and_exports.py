@@ -76,3 +76,13 @@ def test_no_record_is_lost(spark, data_dir, folder):
     for r in runs.record_reconciliation(spark, os.path.join(data_dir, folder)).collect():
         assert r["kept"] + r["rejected"] == r["records"]
         assert r["salvage_kept"] + r["quarantined"] + r["blank_lines"] == r["lines"] - 1
+
+
+def test_record_assembly_does_not_depend_on_blocks(spark, data_dir):
+    from visitflow.sources.exports import assemble_records, decoded_lines
+
+    lines = runs.table(spark, os.path.join(data_dir, "sf0.01"), "export_lines")
+    decoded = decoded_lines(lines)
+    whole = sorted(tuple(r) for r in assemble_records(decoded).collect())
+    tiny = sorted(tuple(r) for r in assemble_records(decoded, block_rows=2).collect())
+    assert whole == tiny and len(whole) > 900

@@ -14,11 +14,12 @@ Both keep every column as text, so nothing is lost to type inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions import csvfields as CF
 from visitflow.functions.text import WHITESPACE_CLASS
+from visitflow.operators.numbering import BLOCK_ROWS, running_aggregates
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -119,14 +120,16 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame | None = None) -> DataF
     return joined.select("file_name", "line_no", _strip_line(text, F.col("line_no")).alias("text"))
 
 
-def assemble_records(decoded: DataFrame) -> DataFrame:
+def assemble_records(decoded: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group physical data lines into records: ``file_name, record, first_line, text``.
 
     A line continues the previous record when that record left a quoted field open.
     Each line's effect on that state depends only on its own text (it may leave a
     record open or closed whether it starts at a record start or inside quotes), so the
     state at each line is a running combination over earlier lines: the last line that
-    fixes the state, plus how many lines since then flip it.
+    fixes the state, plus how many lines since then flip it. Both are prefix aggregates
+    (a sum and a maximum by line number), computed block by block, so no task ever holds
+    more than one block of a file's lines however large the file is.
     """
     t = F.col("text")
     blank = t == ""
@@ -138,16 +141,19 @@ def assemble_records(decoded: DataFrame) -> DataFrame:
     )
     fixed = F.col("s_open") == F.col("q_open")
     flips = (F.col("s_open") & ~F.col("q_open")).cast("int")
-    before = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_flags = data.withColumn("flip", flips).withColumn("fix", F.when(fixed, F.col("s_open").cast("int")))
-    with_flips = with_flags.withColumn("flips_incl", F.sum("flip").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-    last_fix = F.last(F.when(F.col("fix").isNotNull(), F.struct("fix", "flips_incl")), ignorenulls=True).over(before)
-    flips_before = F.coalesce(F.sum("flip").over(before), F.lit(0))
-    state = (F.coalesce(last_fix["fix"], F.lit(0)) + flips_before - F.coalesce(last_fix["flips_incl"], F.lit(0))) % 2
-    s = with_flips.withColumn("open_before", state == 1)
-    starts = ~F.col("open_before") & ~F.col("blank")
-    s = s.withColumn("starts", starts).withColumn(
-        "record", F.sum(F.col("starts").cast("int")).over(before.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
+    flagged = data.withColumn("flip", flips)
+    with_flips = running_aggregates(flagged, ["file_name"], "line_no", sums={"flips_incl": "flip"}, block_rows=block_rows)
+    fix_mark = F.when(fixed, F.struct(F.col("line_no"), F.col("s_open").cast("int").alias("fix"), F.col("flips_incl")))
+    scanned = running_aggregates(
+        with_flips.withColumn("fix_mark", fix_mark), ["file_name"], "line_no",
+        sums={"flips_before": "flip"}, maxes={"last_fix": "fix_mark"}, inclusive=False, block_rows=block_rows,
+    )
+    last_fix = F.col("last_fix")
+    state = (F.coalesce(last_fix["fix"], F.lit(0)) + F.col("flips_before") - F.coalesce(last_fix["flips_incl"], F.lit(0))) % 2
+    s = scanned.withColumn("open_before", state == 1)
+    s = s.withColumn("starts", ~F.col("open_before") & ~F.col("blank"))
+    s = running_aggregates(s, ["file_name"], "line_no", sums={"record": F.col("starts").cast("int")}, block_rows=block_rows).withColumn(
+        "record", F.col("record").cast("bigint")
     )
     member = F.col("starts") | F.col("open_before")
     s = s.where(member)
