@@ -135,8 +135,9 @@ def assemble_records(decoded: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     blank = t == ""
     ends_open_from_start = ~blank & t.rlike(CF.OPENS_FROM_START)
     ends_open_from_quoted = ~t.rlike(CF.CLOSES_FROM_QUOTED) | t.rlike(CF.OPEN_AFTER_CLOSE)
-    data = decoded.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "text", blank.alias("blank"),
+    body = decoded.where(F.col("line_no") > 1)
+    data = body.select(
+        "file_name", "line_no", blank.alias("blank"),
         ends_open_from_start.alias("s_open"), ends_open_from_quoted.alias("q_open"),
     )
     fixed = F.col("s_open") == F.col("q_open")
@@ -156,7 +157,10 @@ def assemble_records(decoded: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
         "record", F.col("record").cast("bigint")
     )
     member = F.col("starts") | F.col("open_before")
-    s = s.where(member)
+    # The scans carry only flags; the line text joins back once, for member lines.
+    s = s.where(member).select("file_name", "line_no", "starts", "s_open", "record").join(
+        body.select("file_name", "line_no", "text"), ["file_name", "line_no"]
+    )
     single = s.where(F.col("starts") & ~F.col("s_open"))
     multi = s.where(~(F.col("starts") & ~F.col("s_open")))
     joined = multi.groupBy("file_name", "record").agg(
