@@ -74,15 +74,15 @@ def find_copies(spark: SparkSession, path: str, digest: Callable[[Column], Colum
     """
     entries = stored(fold_into_state(spark, path, scratch_dir(spark, "dedup-state"), digest), "dedup-entries")
     repeated = entries.where("rows > 1").withColumn("copies", F.ceil(F.col("rows") / _ROWS_PER_COPY).cast("int"))
-    rows = _placed(spark.read.parquet(path), digest).join(repeated, "digest", "left")
-    rows = rows.withColumn("copy", F.pmod(F.xxhash64("place"), F.col("copies")).cast("int"))
+    rows = _placed(spark.read.parquet(path), digest)
+    hits = stored(rows.join(repeated, "digest").withColumn("copy", F.pmod(F.xxhash64("place"), F.col("copies"))), "dedup-hits")
     # The text that stays is repeated in proportion to its group, so no task gets a whole large group.
     keepers = (
-        rows.where("place = keeper")
-        .select("digest", F.col("text").alias("kept_text"), F.explode(F.expr("sequence(0, copies - 1)")).alias("copy"))
+        hits.where("place = keeper")
+        .select("digest", F.col("text").alias("kept_text"), F.explode(F.expr("sequence(0L, copies - 1L)")).alias("copy"))
     )
     checked = stored(
-        rows.join(keepers, ["digest", "copy"], "left").select(
+        hits.join(keepers, ["digest", "copy"]).select(
             "doc_id", "digest", "place", "keeper", "rows", sha256(F.col("text")).alias("text_sha256"),
             F.when(F.col("text") != F.col("kept_text"), F.col("text")).alias("other"),
         ),
@@ -95,14 +95,18 @@ def find_copies(spark: SparkSession, path: str, digest: Callable[[Column], Colum
     )
     strays = others.groupBy("digest").agg(F.sum("other_rows").alias("strays"))
     grouped = checked.join(others, ["digest", "other"], "left").join(strays, "digest", "left")
-    keeper = F.coalesce("other_keeper", "keeper", "place")
-    return grouped.select(
+    keeper = F.coalesce("other_keeper", "keeper")
+    copies = grouped.select(
         "doc_id",
         keeper["id"].alias("keep_id"),
-        F.coalesce(F.col("other_rows"), F.col("rows") - F.coalesce("strays", F.lit(0)), F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("other_rows"), F.col("rows") - F.coalesce("strays", F.lit(0))).cast("long").alias("group_size"),
         (F.col("place") == keeper).alias("kept"),
         "text_sha256",
     )
+    single = rows.select("doc_id", "digest", sha256(F.col("text")).alias("text_sha256")).join(repeated, "digest", "left_anti")
+    return copies.unionByName(
+        single.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256")
+    )
 
 
 def find_document_copies(spark: SparkSession, folder: str) -> DataFrame:

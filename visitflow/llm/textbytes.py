@@ -30,9 +30,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] = _EXACT[97:123]
+@lru_cache
+def _codes(fold_case: bool, seed: int) -> np.ndarray:
+    codes = mix(np.arange(1 + 256 * seed, 257 + 256 * seed, dtype=np.uint64) * np.uint64(_BASE))
+    if fold_case:
+        codes[65:91] = codes[97:123]
+    return codes
 
 
 @lru_cache(maxsize=4)
@@ -72,10 +75,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             start = end
 
 
-def prefix_hash(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Running sums from which :func:`span_hash` gets the hash of any span of ``data``."""
+def prefix_hash(data: np.ndarray, fold_case: bool = False, seed: int = 0) -> np.ndarray:
+    """Running sums from which :func:`span_hash` gets the hash of any span of ``data``.
+
+    Another seed gives hashes of their own: two together make 128 bits.
+    """
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED if fold_case else _EXACT)[data] * powers(len(data))[0][: len(data)], out=sums[1:])
+    np.cumsum(_codes(fold_case, seed)[data] * powers(len(data))[0][: len(data)], out=sums[1:])
     return sums
 
 
