@@ -10,7 +10,8 @@ digest are never merged.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from visitflow.llm.storage import stored
 from visitflow.session import scratch_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _ROWS_PER_COPY = 2000
 
 
@@ -41,8 +44,21 @@ def _placed(documents: DataFrame, digest: Callable[[Column], Column]) -> DataFra
     )
 
 
+@contextmanager
+def _on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep streaming state in RocksDB, without reserving disk that many small stores never fill."""
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def fold_into_state(spark: SparkSession, path: str, state: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """Take all files under ``path`` that ``state`` has not seen into it; returns the whole state.
+    """Take all files under ``path`` that ``state`` has not seen into it; returns a copy of the whole state.
 
     ``state`` is a checkpoint folder: calling again after new files arrive reads only those.
     """
@@ -51,18 +67,14 @@ def fold_into_state(spark: SparkSession, path: str, state: str, digest: Callable
     entries = _placed(arrivals, digest).groupBy("digest").agg(
         F.max("place").alias("keeper"), F.count(F.lit(1)).alias("rows")
     )
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
-    try:
+    with _on_disk(spark):
         query = (
             entries.writeStream.format("noop").outputMode("update")
             .option("checkpointLocation", state).trigger(availableNow=True).start()
         )
         query.awaitTermination()
-    finally:
-        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
-    kept = spark.read.format("statestore").load(state)
-    return kept.select("key.digest", F.col("value.*")).toDF("digest", "keeper", "rows")
+        kept = spark.read.format("statestore").load(state)
+        return stored(kept.select("key.digest", F.col("value.*")).toDF("digest", "keeper", "rows"), "dedup-entries")
 
 
 def find_copies(spark: SparkSession, path: str, digest: Callable[[Column], Column] = sha256) -> DataFrame:
@@ -72,7 +84,7 @@ def find_copies(spark: SparkSession, path: str, digest: Callable[[Column], Colum
     that share it, the one in the last place. Null texts count as empty, null identifiers as
     smallest. Columns other than doc_id and text are ignored. An empty table gives no rows.
     """
-    entries = stored(fold_into_state(spark, path, scratch_dir(spark, "dedup-state"), digest), "dedup-entries")
+    entries = fold_into_state(spark, path, scratch_dir(spark, "dedup-state"), digest)
     repeated = entries.where("rows > 1").withColumn("copies", F.ceil(F.col("rows") / _ROWS_PER_COPY).cast("int"))
     rows = _placed(spark.read.parquet(path), digest)
     hits = stored(rows.join(repeated, "digest").withColumn("copy", F.pmod(F.xxhash64("place"), F.col("copies"))), "dedup-hits")

@@ -69,18 +69,17 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.bias + sums[edges[1:]] - sums[edges[:-1]], -35, 35)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, size: int = WEIGHTS, rounds: int = 5, rate: float = 1.0, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> Model:
-    """Follow the regularised leader over the texts, in a fixed random order each round."""
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], size: int = WEIGHTS, rounds: int = 5, rate: float = 1.0, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> Model:
+    """Follow the regularised leader over the texts' features, in a fixed random order each round."""
     z, n = np.zeros(size), np.zeros(size)
     bias_z = bias_n = 0.0
-    numbers, values, edges = features(texts, size)
 
     def weight(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / rate + l2))
 
     for turn in range(rounds):
         for row in np.random.default_rng(turn).permutation(len(labels)):
-            at, x = numbers[edges[row] : edges[row + 1]], values[edges[row] : edges[row + 1]]
+            at, x = texts[row]
             w, bias = weight(z[at], n[at]), -bias_z / ((beta + np.sqrt(bias_n)) / rate)
             error = 1 / (1 + np.exp(-np.clip(w @ x + bias, -35, 35))) - labels[row]
             gradient = error * x
@@ -101,11 +100,16 @@ def train(rows: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     chosen = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = [batch for batch in batches if batch.num_rows]
-        if not filled:
+        known = []
+        for part in slices(batches):
+            numbers, values, edges = features(part.column("text"))
+            numbers, values = numbers.astype(np.int32), values.astype(np.float32)
+            spans = zip(edges[:-1], edges[1:], strict=True)
+            known += zip(part.column("doc_id").to_pylist(), part.column("quality").to_pylist(), ((numbers[a:b], values[a:b]) for a, b in spans), strict=True)
+        if not known:
             return
-        table = pa.Table.from_batches(filled).sort_by("doc_id")
-        model = fit(table.column("text").combine_chunks(), table.column("quality").to_numpy())
+        known.sort(key=lambda row: row[:2])
+        model = fit([x for _, _, x in known], [label for _, label, _ in known])
         used = np.flatnonzero(model.weights)
         yield pa.RecordBatch.from_arrays([pa.array([used.astype(np.int32).tobytes()]), pa.array([model.weights[used].tobytes()]), pa.array([model.bias])], ["used", "weights", "bias"])
 
@@ -121,23 +125,23 @@ def train(rows: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     return Model(weights, found.bias if found is not None else 0.0)
 
 
-def score(rows: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability that a text is good. Null and empty texts get the bias alone.
+def score(rows: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add a column with the probability that a text is good. Null and empty texts get the bias alone.
 
-    All columns stay; one already named score is replaced.
+    All columns stay; one that already has that name is replaced.
     """
     used = np.flatnonzero(model.weights).astype(np.int32)
     shared = rows.sparkSession.sparkContext.broadcast((used, model.weights[used], len(model.weights), model.bias))
-    kept = rows.drop("score")
+    kept = rows.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, values, size, bias = shared.value
         weights = np.zeros(size, np.float32)
         weights[used] = values
         for part in slices(batches):
-            yield part.append_column("score", pa.array(Model(weights, bias).score(part.column("text"))))
+            yield part.append_column(name, pa.array(Model(weights, bias).score(part.column("text"))))
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField("score", DoubleType())]))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

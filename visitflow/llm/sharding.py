@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm.storage import documents
@@ -18,6 +18,11 @@ from visitflow.session import scratch_dir
 SLOTS = 4096
 
 
+def slot_of(key: Column, slots: int = SLOTS) -> Column:
+    """The virtual slot of a key; it depends on nothing else."""
+    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+
+
 def with_slots(rows: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Add each record's size (UTF-8 bytes of its text plus 1), checksum and virtual slot."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -25,7 +30,7 @@ def with_slots(rows: DataFrame, slots: int = SLOTS) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-    ).withColumn("virtual_slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int"))
+    ).withColumn("virtual_slot", slot_of(F.col("doc_id"), slots))
 
 
 def assign(loads: dict[int, int], shards: int, current: dict[int, int] | None = None, tolerance: float = 0.001) -> dict[int, int]:
@@ -106,6 +111,13 @@ def shard(rows: DataFrame, shards: int = 16, slots: int = SLOTS, folder: str | N
     )
 
 
+def with_shards(rows: DataFrame, shards: int = 16, slots: int = SLOTS, folder: str | None = None) -> DataFrame:
+    """All columns of ``rows`` and the shard of each record; a column already named shard is replaced."""
+    table = build_map(with_slots(rows, slots), shards, folder or scratch_dir(rows.sparkSession, "slot-map"))
+    shard_of = F.broadcast(table.selectExpr("virtual_slot AS _slot", "shard"))
+    return rows.drop("shard").join(shard_of, slot_of(F.col("doc_id"), slots) == F.col("_slot"), "left").drop("_slot")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes."""
     return shard(documents(spark, folder))

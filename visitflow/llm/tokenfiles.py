@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from visitflow.session import scratch_dir
 
 _MAGIC = b"EFTOKENS"
 _HEAD = struct.Struct("<8s6q")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 4_000_000
 END_ID = 0
 
 
@@ -76,6 +77,12 @@ class EliasFano:
         return cls(count, low_bits, parts[:low], parts[low:])
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return Encoder(path)
+
+
 class Encoder:
     """Encodes whole texts with a tokenizer, asking it about each distinct word once.
 
@@ -95,16 +102,18 @@ class Encoder:
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
         self.starts = self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(0, np.uint16 if self.width == 2 else np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        new = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+        new = np.fromiter((i for ids in found for i in ids), self.ids.dtype, int(lengths.sum()))
         starts = np.cumsum(lengths) - lengths + len(self.ids)
-        hashes, starts, lengths = (np.concatenate(x) for x in ((self.hashes, hashes), (self.starts, starts), (self.lengths, lengths)))
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.starts, self.lengths, self.ids = hashes[order], starts[order], lengths[order], np.concatenate([self.ids, new])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.lengths = (
+            np.insert(old, at, more) for old, more in ((self.hashes, hashes), (self.starts, starts), (self.lengths, lengths))
+        )
+        self.ids = np.concatenate([self.ids, new])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's begin."""
@@ -173,7 +182,7 @@ def write_tokens(rows: DataFrame, tokenizer: str, folder: str, ids_per_file: int
     first and rows that share one follow each other. A task that is repeated writes the same files again.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        words = encoder(tokenizer)
         kept: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         number = held = 0
         part = None
@@ -186,8 +195,8 @@ def write_tokens(rows: DataFrame, tokenizer: str, folder: str, ids_per_file: int
 
         for piece in slices(batches):
             part = piece.column("part")[0].as_py()
-            ids, bounds = encoder.encode(piece.column("text"))
-            ids = np.insert(ids, bounds[1:], END_ID).astype(f"<u{encoder.width}")
+            ids, bounds = words.encode(piece.column("text"))
+            ids = np.insert(ids, bounds[1:], END_ID).astype(f"<u{words.width}")
             kept.append((piece.column("doc_id"), np.diff(bounds) + 1, ids))
             held += len(ids)
             if held >= ids_per_file:
