@@ -125,7 +125,7 @@ def find_overlaps(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, e
             order = np.argsort(row, kind="stable")
             found, places, row = found[order].view(np.int64), places[order], row[order]
             some, begins = np.unique(row, return_index=True)
-            ends = np.append(begins[1:], len(row))
+            ends = np.append(begins, len(row))[1:]
             spans = [(hashes[edges[r] : edges[r + 1]].tobytes(), found[a:b], (places[a:b] - edges[r]).astype(np.int32)) for r, a, b in zip(some, begins, ends, strict=True)]
             who = pa.array(some)
             yield pa.RecordBatch.from_arrays(

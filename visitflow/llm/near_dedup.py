@@ -5,8 +5,9 @@ that agree on all minima of some band are candidates. Their signatures are compa
 a pair is dropped as soon as the posterior probability that it is similar enough falls below a
 chosen miss probability. The full shingle sets of the survivors decide.
 
-Buckets of any size stay linear: first every member is only compared with the bucket's smallest.
-What is linked then is one component, and only members of different components meet again.
+Buckets of any size stay linear: first every member is only compared with the bucket's hub, the
+member that shares most buckets with others. Among edited copies of one text that is the text
+itself. What is linked then is one component, and only members of different components meet again.
 """
 
 from __future__ import annotations
@@ -121,14 +122,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int,
 
 
 def _apart(buckets: DataFrame, component: DataFrame) -> DataFrame:
-    """Candidates whose ends are still in different components, without those already compared."""
-    placed = buckets.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """All candidates whose ends are still in different components, without those already compared."""
+    placed = buckets.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")).where("node != hub")
     shares = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = shares.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"), F.sum("n").alias("size"))
-    open_ = placed.where("node != hub").join(mixed.where("parts > 1 AND size > 2").selectExpr("key", "main.component AS main"), "key")
-    # Members of the bucket's largest component don't meet each other, nor do those of any other.
-    few = open_.where("component != main").selectExpr("key", "node AS a", "component AS of_a")
-    met = few.join(open_, "key").where("component != of_a AND (component = main OR a < node)")
+    mixed = shares.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    members = placed.join(mixed.where("parts > 1").select("key", "main"), "key")
+    # Members of one component don't meet each other.
+    few = members.where("component != main").selectExpr("key", "node AS a", "component AS of_a")
+    met = few.join(members, "key").where("component != of_a AND (component = main OR a < node)")
     return met.selectExpr("least(a, node) AS a", "greatest(a, node) AS b").distinct()
 
 
@@ -168,8 +169,11 @@ def near_duplicates(rows: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "nodes",
     )
     banded = nodes.select("node", F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(banded.join(shared.select("key", "hub"), "key"), "buckets")
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "key"), "shared-bands")
+    met = members.join(members.groupBy("node").agg(F.sum("n").alias("met")), "node")
+    hubs = met.groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    buckets = stored(members.select("key", "node").join(hubs, "key"), "buckets")
     first = buckets.where("node != hub").selectExpr("hub AS a", "node AS b").distinct()
     links = _confirmed(_survivors(first, nodes, percent), texts, nodes, width, percent)
     component = stored(connected(links), "components")
