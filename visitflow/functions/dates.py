@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitflow.functions.bind import let
+from visitflow.functions.text import strip_text
 
 # (format name, full-match pattern, meaning of each captured group in order).
 DATE_FORMATS = [
@@ -47,12 +48,12 @@ def parse_mixed_date(c: Column, formats=None) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text for a date in any of ``formats``, else null.
 
     The trimmed text is computed once per row and shared by every format attempt."""
-    return let(F.trim(c), lambda t: _parse_bound(t, formats))
+    return let(strip_text(c), lambda t: _parse_bound(t, formats))
 
 
 def clean_date(c: Column, formats=None) -> Column:
     """The canonical date text when ``c`` reads as a date, otherwise ``c`` unchanged."""
-    return let(c, lambda v: F.coalesce(let(F.trim(v), lambda t: _parse_bound(t, formats)), v))
+    return let(c, lambda v: F.coalesce(let(strip_text(v), lambda t: _parse_bound(t, formats)), v))
 
 
 def date_ok(c: Column, formats=None) -> Column:

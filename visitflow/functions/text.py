@@ -20,6 +20,11 @@ def clean_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
 
 
+def strip_text(c: Column) -> Column:
+    """Drop white space of any kind at both ends."""
+    return F.regexp_replace(c, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+
+
 def normalize_label(c: Column) -> Column:
     """A category label for grouping: whitespace cleaned, then lower-cased."""
     return F.lower(clean_text(c))

@@ -189,5 +189,5 @@ def change_counts(df_before_after: DataFrame, pairs: list[tuple[str, str, str]])
     if not aggs:
         return df_before_after.sparkSession.createDataFrame([], "step string, column string, count bigint")
     row = df_before_after.agg(*aggs)
-    items = [F.struct(F.lit(s).alias("step"), F.lit(b.split("__")[0]).alias("column"), F.col(f"c{i}").alias("count")) for i, (s, b, _) in enumerate(pairs)]
+    items = [F.struct(F.lit(s).alias("step"), F.lit(b.rsplit("__", 1)[0]).alias("column"), F.col(f"c{i}").alias("count")) for i, (s, b, _) in enumerate(pairs)]
     return row.select(F.explode(F.array(*items)).alias("x")).select("x.step", "x.column", "x.count")

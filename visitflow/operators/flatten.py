@@ -49,15 +49,6 @@ def _flat(nested: Column) -> Column:
     return F.coalesce(F.flatten(nested), _no_pairs())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before heavy per-row work when the scan has fewer
-    splits than the cluster has task slots; inputs with enough splits are untouched."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def parse_visit_cells(df: DataFrame, columns=JSON_COLUMNS) -> DataFrame:
     """Add ``{c}_v`` VARIANT columns for the JSON cells of a raw visit table."""
     return parse_columns(df, [c for c in columns if c in df.columns], suffix="_v")
@@ -201,10 +192,13 @@ def _last_wins_bound(pairs: Column) -> Column:
     numbered = F.array_sort(
         F.transform(pairs, lambda p, i: F.struct(p["name"].alias("name"), i.alias("pos"), p["value"].alias("value")))
     )
-    n = F.size(numbered)
-    kept = F.filter(numbered, lambda p, i: (i == n - 1) | (F.try_element_at(numbered, i + 2)["name"] != p["name"]))
-    deduped = F.transform(kept, lambda p: _pair(p["name"], p["value"]))
-    return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(deduped)
+
+    def last_of_each(rows: Column) -> Column:
+        kept = F.filter(rows, lambda p, i: (i == F.size(rows) - 1) | (F.try_element_at(rows, i + 2)["name"] != p["name"]))
+        return F.transform(kept, lambda p: _pair(p["name"], p["value"]))
+
+    # Bound, so that the sorted array isn't built anew for each of its elements.
+    return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(let(numbered, last_of_each))
 
 
 def expanded_pairs(parsed: DataFrame, index_base: int = 1) -> Column:

@@ -15,31 +15,6 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 
 
-def running_sums(
-    df: DataFrame, group: list[str], order: str, values: dict[str, str], block_rows: int = BLOCK_ROWS, inclusive: bool = True
-) -> DataFrame:
-    """Add, for each ``out: col`` in ``values``, the running sum of ``col`` within
-    ``group`` in ascending ``order`` (an integer position).
-
-    ``inclusive`` counts the current row; otherwise only earlier rows count. Rows with
-    equal ``order`` are summed in an arbitrary but fixed order.
-    """
-    blk = "__block"
-    with_block = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)).cast("bigint"))
-    sums = with_block.groupBy(*group, blk).agg(*[F.sum(F.col(c)).alias(f"__bs_{o}") for o, c in values.items()])
-    before = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
-        *group, blk, *[F.coalesce(F.sum(f"__bs_{o}").over(before), F.lit(0)).alias(f"__off_{o}") for o in values]
-    )
-    joined = with_block.join(offsets, on=[*group, blk], how="inner")
-    frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*group, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    out = joined
-    for o, c in values.items():
-        out = out.withColumn(o, F.col(f"__off_{o}") + F.coalesce(F.sum(F.col(c)).over(within), F.lit(0)))
-    return out.drop(blk, *[f"__off_{o}" for o in values])
-
-
 def running_aggregates(
     df: DataFrame, group: list[str], order: str, sums: dict[str, object] | None = None,
     maxes: dict[str, object] | None = None, inclusive: bool = True, block_rows: int = BLOCK_ROWS,

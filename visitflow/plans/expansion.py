@@ -28,7 +28,7 @@ def _prepared(df: DataFrame, keep: list[str], cells: tuple[str, ...]) -> DataFra
     configure(df.sparkSession)
     present = [c for c in cells if c in df.columns]
     narrow = df.select(*dict.fromkeys([*keep, *present]))
-    return FL.parse_visit_cells(FL.spread(narrow), present)
+    return FL.parse_visit_cells(narrow, present)
 
 
 def count_hits(df: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def repair_json_cells(df: DataFrame, columns=FL.JSON_COLUMNS) -> DataFrame:
     configure(df.sparkSession)
     cells = [F.struct(F.lit(c).alias("column"), F.col(c).alias("cell")) for c in columns]
     long = df.select(*ROW_KEYS, F.explode(F.array(*cells)).alias("x")).select(*ROW_KEYS, "x.column", "x.cell")
-    parsed = parse_columns(FL.spread(long.where(F.col("cell").isNotNull())), ["cell"], suffix="_v")
+    parsed = parse_columns(long.where(F.col("cell").isNotNull()), ["cell"], suffix="_v")
     return parsed.select(
         *ROW_KEYS, "column", json_text(F.col("cell_v")).alias("json"), F.col("cell_v").isNotNull().alias("ok")
     )
@@ -141,7 +141,7 @@ def hits_summary(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, approx: bool
 def hits_summary_by_channel(df: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     configure(df.sparkSession)
     narrow = df.select(*ROW_KEYS, "channel", "hits")
-    p = FL.parse_visit_cells(FL.spread(narrow), ["hits"])
+    p = FL.parse_visit_cells(narrow, ["hits"])
     counted = p.select(normalize_label(F.col("channel")).alias("channel"), FL.hits_count(F.col("hits_v")).alias("hits_count"))
     return hits_distribution(counted, "hits_count", threshold, by=["channel"])
 
