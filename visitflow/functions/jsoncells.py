@@ -6,7 +6,7 @@ native expressions only:
 
 1. valid JSON is parsed directly (single-quoted strings are accepted);
 2. otherwise the bare words True/False/None outside strings become JSON literals and
-   ``\\xNN`` escapes become ``\\u00NN``, and the result is parsed again;
+   Python's own escapes their JSON form, and the result is parsed again;
 3. a parse only counts when no text follows the value, because the JSON reader stops
    at the end of the first complete value.
 
@@ -25,33 +25,71 @@ from visitflow.functions.bind import let
 # Strings of either quoting style, or a bare Python constant outside any string.
 STRING_OR_CONSTANT = r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')|\b(True|False|None)\b"""
 
-# A ``\xNN`` escape whose backslash is not itself escaped.
-HEX_ESCAPE = r"""(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"""
+# One escape inside a string; matching them from left to right keeps ``\\a`` (a backslash and an a) apart.
+ESCAPE = r"(?s)\\(?:x[0-9a-fA-F]{2}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
+
+# Strings, or a bare number with a fraction or an exponent that isn't an object key.
+STRING_OR_FRACTION = (
+    r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
+    r"""|(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?![\w.])(?!\s*:)"""
+)
+MAY_HOLD_FRACTION = r"[\[:,\s]-?[0-9]++(?:\.[0-9]|[eE][+-]?[0-9])"
 
 # A character that never occurs in text: Unicode reserves U+FDD0 as a noncharacter.
 _MARK = "\ufdd0"
+# Others of that kind: they enclose a number while it is found, and begin the text of one kept as written.
+_OPEN, _CLOSE, _NUMBER = "\ufdd1", "\ufdd2", "\ufdd3"
+
+# JSON reader options: single-quoted strings are accepted, which is how Python writes most
+# of them, and so are raw tabs inside strings. NaN and Infinity are no JSON values.
+_READ_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true", "allowNonNumericNumbers": "false"}
+
+
+def _json_escape(escape: Column) -> Column:
+    """The JSON form of one Python escape. Those that Python doesn't know stay as they are written."""
+    kind, code = F.substring(escape, 2, 1), F.upper(F.substring(escape, 3, 8))
+    return (
+        F.when((kind == "x") & (F.length(escape) == 4), F.concat(F.lit("\\u00"), F.substring(escape, 3, 2)))
+        .when(escape.startswith("\\U0000") & (F.length(escape) == 10), F.concat(F.lit("\\u"), F.substring(escape, 7, 4)))
+        .when((kind == "U") & (F.length(escape) == 10) & (code <= "0010FFFF"), F.decode(F.unhex(code), "UTF-32"))
+        .when(kind.between("0", "7"), F.concat(F.lit("\\u"), F.lpad(F.conv(F.substring(escape, 2, 3), 8, 16), 4, "0")))
+        .when(kind == "a", "\\u0007")
+        .when(kind == "v", "\\u000b")
+        .when(kind == "'", "\\u0027")
+        .when(kind == "\n", "")
+        .when(kind.isin(*'"\\bfnrtuxUN'), escape)
+        .otherwise(F.concat(F.lit("\\"), escape))
+    )
+
+
+def _with_json_escapes(text: Column) -> Column:
+    pieces = F.zip_with(
+        F.split(text, ESCAPE), F.regexp_extract_all(text, F.lit(ESCAPE), 0),
+        lambda plain, escape: F.concat(plain, F.coalesce(_json_escape(escape), F.lit(""))),
+    )
+    return F.when(text.rlike(r"""\\[^"\\bfnrtu]"""), F.array_join(pieces, "")).otherwise(text)
 
-# JSON reader options: single-quoted strings (and ``\'`` inside them) are accepted,
-# which is how Python writes most strings.
-_READ_OPTIONS = {"allowSingleQuotes": "true"}
+
+def _numbers_as_text(text: Column) -> Column:
+    """Turn numbers whose spelling the reader would change (``1.50``, ``1e3``) into marked strings."""
+    found = F.regexp_replace(text, STRING_OR_FRACTION, f"$1{_OPEN}$2{_CLOSE}")
+    for old, new in ((_OPEN + _CLOSE, ""), (_OPEN, '"' + _NUMBER), (_CLOSE, '"')):
+        found = F.replace(found, F.lit(old), F.lit(new))
+    return F.when(text.rlike(MAY_HOLD_FRACTION), found).otherwise(text)
 
 
 def literal_to_json(text: Column) -> Column:
     """Rewrite Python-literal text so the JSON reader accepts it.
 
-    The bare constants True, False and None outside strings become JSON literals and
-    ``\\xNN`` escapes become ``\\u00NN``. Each string is matched whole first, so words
-    inside strings and keys are never touched. Quoting is left alone because the
-    reader accepts single-quoted strings.
+    The bare constants True, False and None outside strings become JSON literals, and
+    escapes that only Python has (``\\xNN``, ``\\a``, ``\\0``, ``\\UNNNNNNNN``) their JSON form.
+    Each string is matched whole first, so words inside strings and keys are never touched.
+    Quoting is left alone because the reader accepts single-quoted strings.
     """
     marked = F.regexp_replace(text, STRING_OR_CONSTANT, "$1" + _MARK + "$2")
     for word, literal in (("True", "true"), ("False", "false"), ("None", "null")):
         marked = F.replace(marked, F.lit(_MARK + word), F.lit(literal))
-    unmarked = F.replace(marked, F.lit(_MARK), F.lit(""))
-    return let(
-        unmarked,
-        lambda u: F.when(F.instr(u, "\\x") > 0, F.regexp_replace(u, HEX_ESCAPE, "$1\\\\u00$2")).otherwise(u),
-    )
+    return let(F.replace(marked, F.lit(_MARK), F.lit("")), _with_json_escapes)
 
 
 def _wrap(text: Column) -> Column:
@@ -80,9 +118,10 @@ def parse_cell(text: Column) -> Column:
 
     Valid JSON (single-quoted strings accepted) is read directly; only cells that fail
     are rewritten and read a second time. Null input gives null; truncated text, or text
-    after the closing bracket, gives null.
+    after the closing bracket, gives null. :func:`value_text` and :func:`json_text` write
+    numbers of the result as the cell spelled them.
     """
-    return _read_one_value(text, _read_one_value(literal_to_json(text)))
+    return let(_numbers_as_text(text), lambda t: _read_one_value(t, _read_one_value(literal_to_json(t))))
 
 
 def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v") -> DataFrame:
@@ -108,15 +147,21 @@ def as_list(v: Column) -> Column:
     return v.try_cast("array<variant>")
 
 
+def _unmarked(text: Column) -> Column:
+    """Numbers inside JSON text without the marks and quotes that kept their spelling."""
+    plain = F.regexp_replace(text, f'"{_NUMBER}([^"]*)"', "$1")
+    return F.when(F.contains(text, F.lit(_NUMBER)), F.replace(plain, F.lit(_NUMBER), F.lit(""))).otherwise(text)
+
+
 def value_text(v: Column) -> Column:
     """Text form of a flattened value: strings as they are, booleans ``true``/``false``,
-    numbers in canonical form, JSON null as SQL null, objects and lists as JSON text."""
-    return v.cast("string")
+    numbers as written, JSON null as SQL null, objects and lists as JSON text."""
+    return let(v.cast("string"), _unmarked)
 
 
 def json_text(v: Column) -> Column:
-    """Compact JSON text of a variant (strings keep their quotes)."""
-    return F.to_json(v)
+    """Compact JSON text of a variant (strings keep their quotes, numbers their spelling)."""
+    return let(F.to_json(v), _unmarked)
 
 
 def looks_like_json(text: Column) -> Column:
