@@ -33,7 +33,7 @@ STRING_OR_FRACTION = (
     r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
     r"""|(?<![\w.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?![\w.])(?!\s*:)"""
 )
-MAY_HOLD_FRACTION = r"[\[:,\s]-?[0-9]++(?:\.[0-9]|[eE][+-]?[0-9])"
+MAY_HOLD_FRACTION = r"[0-9](?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)\s*+[,\]}]"
 
 # A character that never occurs in text: Unicode reserves U+FDD0 as a noncharacter.
 _MARK = "\ufdd0"
@@ -67,7 +67,7 @@ def _with_json_escapes(text: Column) -> Column:
         F.split(text, ESCAPE), F.regexp_extract_all(text, F.lit(ESCAPE), 0),
         lambda plain, escape: F.concat(plain, F.coalesce(_json_escape(escape), F.lit(""))),
     )
-    return F.when(text.rlike(r"""\\[^"\\bfnrtu]"""), F.array_join(pieces, "")).otherwise(text)
+    return F.when(F.contains(text, F.lit("\\")) & text.rlike(r"""\\[^"\\bfnrtu]"""), F.array_join(pieces, "")).otherwise(text)
 
 
 def _numbers_as_text(text: Column) -> Column:
@@ -113,18 +113,23 @@ def _read_one_value(text: Column, otherwise: Column | None = None) -> Column:
     return let(items, lambda a: F.when(_whole(a), F.try_element_at(a, F.lit(1))).otherwise(fallback))
 
 
-def parse_cell(text: Column) -> Column:
+def parse_cell(text: Column, as_written: bool = True) -> Column:
     """Parse a JSON or Python-literal cell to ``VARIANT``; null when it does not parse.
 
     Valid JSON (single-quoted strings accepted) is read directly; only cells that fail
     are rewritten and read a second time. Null input gives null; truncated text, or text
     after the closing bracket, gives null. :func:`value_text` and :func:`json_text` write
-    numbers of the result as the cell spelled them.
+    numbers of the result as the cell spelled them, unless ``as_written`` is off, which
+    saves a look at the text where numbers don't matter.
     """
-    return let(_numbers_as_text(text), lambda t: _read_one_value(t, _read_one_value(literal_to_json(t))))
 
+    def read(t: Column) -> Column:
+        return _read_one_value(t, _read_one_value(literal_to_json(t)))
 
-def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v") -> DataFrame:
+    return let(_numbers_as_text(text), read) if as_written else read(text)
+
+
+def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v", as_written: bool = True) -> DataFrame:
     """Add ``{c}{suffix}`` VARIANT columns holding each cell of ``columns`` parsed.
 
     The parsed values come out of a one-row generator (``inline``). Catalyst may merge a
@@ -133,7 +138,7 @@ def parse_columns(df: DataFrame, columns: list[str], suffix: str = "_v") -> Data
     """
     if not columns:
         return df
-    parsed = F.struct(*[parse_cell(F.col(f"`{c}`")).alias(f"{c}{suffix}") for c in columns])
+    parsed = F.struct(*[parse_cell(F.col(f"`{c}`"), as_written).alias(f"{c}{suffix}") for c in columns])
     return df.select("*", F.inline(F.array(parsed)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from visitflow.functions.dates import clean_date, is_compact_date
 from visitflow.functions.numbers import is_number
 from visitflow.functions.text import clean_text
-from visitflow.operators.profile import text_columns, unpivot_numeric, unpivot_text
+from visitflow.operators.profile import for_every_column, text_columns, unpivot_numeric, unpivot_text
 
 MAX_CATEGORY_VALUES = 20
 IQR_FACTOR = 3.0
@@ -90,10 +90,11 @@ def count_invalid_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per declared-numeric text column: non-null values and those not reading as a number."""
     long = unpivot_text(df, columns)
     v = F.col("value")
-    return long.groupBy("column").agg(
+    stats = long.groupBy("column").agg(
         F.count(v).cast("bigint").alias("non_null"),
         F.count_if(v.isNotNull() & ~is_number(v)).cast("bigint").alias("invalid"),
     )
+    return for_every_column(stats, columns)
 
 
 def iqr_bounds(df: DataFrame, columns: list[str], k: float = IQR_FACTOR) -> DataFrame:

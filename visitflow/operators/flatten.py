@@ -49,9 +49,9 @@ def _flat(nested: Column) -> Column:
     return F.coalesce(F.flatten(nested), _no_pairs())
 
 
-def parse_visit_cells(df: DataFrame, columns=JSON_COLUMNS) -> DataFrame:
+def parse_visit_cells(df: DataFrame, columns=JSON_COLUMNS, as_written: bool = True) -> DataFrame:
     """Add ``{c}_v`` VARIANT columns for the JSON cells of a raw visit table."""
-    return parse_columns(df, [c for c in columns if c in df.columns], suffix="_v")
+    return parse_columns(df, [c for c in columns if c in df.columns], suffix="_v", as_written=as_written)
 
 
 def hits_count(hits_v: Column) -> Column:
@@ -201,23 +201,21 @@ def _last_wins_bound(pairs: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(let(numbered, last_of_each))
 
 
-def expanded_pairs(parsed: DataFrame, index_base: int = 1) -> Column:
-    """All generated pairs of a parsed visit row, later sources winning on a clash:
-    hits_count, hit fields, hit objects, hit lists, object cells, list cells."""
-    cols = set(parsed.columns)
+def expanded_pairs(cells=JSON_COLUMNS, index_base: int = 1) -> Column:
+    """All generated pairs of a row with parsed ``cells``, later sources winning on a clash:
+    hits_count, hit fields, hit objects, hit lists, then the other cells in order. A column
+    that isn't known to hold objects or lists is flattened by what each of its cells holds."""
     parts = []
-    if "hits_v" in cols:
-        h = F.col("hits_v")
+    if HITS_COLUMN in cells:
+        h = F.col(f"{HITS_COLUMN}_v")
         parts += [hits_count_pairs(h), hit_pairs(h, index_base)]
-    for c in OBJECT_COLUMNS:
-        if f"{c}_v" in cols:
-            parts.append(object_pairs(F.col(f"{c}_v"), c))
-    for c in LIST_COLUMNS:
-        if f"{c}_v" in cols:
-            parts.append(list_head_pairs(F.col(f"{c}_v"), c, index_base))
-    if not parts:
-        return _no_pairs()
-    return last_wins(F.concat(*parts))
+    for c in cells:
+        v = F.col(f"`{c}_v`")
+        if c != HITS_COLUMN and c not in LIST_COLUMNS:
+            parts.append(object_pairs(v, c))
+        if c != HITS_COLUMN and c not in OBJECT_COLUMNS:
+            parts.append(list_head_pairs(v, c, index_base))
+    return last_wins(F.concat(*parts)) if parts else _no_pairs()
 
 
 def explode_pairs(df: DataFrame, keys: list[str], pairs: Column) -> DataFrame:

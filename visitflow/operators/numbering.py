@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitflow.session import stored
+
 BLOCK_ROWS = 4096
 
 
@@ -50,17 +52,22 @@ def running_aggregates(
     return out.drop(blk, *[f"__os_{o}" for o in sums], *[f"__om_{o}" for o in maxes])
 
 
-def number_rows(df: DataFrame, file_col: str = "export_file", pos_col: str = "export_row", out: str = "row_number") -> DataFrame:
-    """Number rows 1..n in (file, position) order, copies at one position consecutive.
+def numbered(df: DataFrame, order: list, out: str) -> DataFrame:
+    """Number rows 1..n in the given order.
 
-    Files are ordered by name and offset by the row counts of earlier files; both the
-    per-file counts and the per-block offsets are small tables.
+    Rows are sorted by range into partitions and stored; each takes its place in its own
+    partition plus the rows of those before. The only window without a key sees one row per
+    partition.
     """
-    blk = "__block"
-    b = df.withColumn(blk, F.floor(F.col(pos_col) / F.lit(BLOCK_ROWS)).cast("bigint"))
-    blocks = b.groupBy(file_col, blk).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(file_col, blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(file_col, blk, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    joined = b.join(offsets, on=[file_col, blk], how="inner")
-    within = Window.partitionBy(file_col, blk).orderBy(pos_col)
-    return joined.withColumn(out, (F.col("__off") + F.row_number().over(within)).cast("bigint")).drop(blk, "__off")
+    placed = stored(df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright("__id", 33)
+    sizes = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    number = F.col("__before") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.withColumn("__part", part).join(offsets, "__part").withColumn(out, number.cast("bigint")).drop("__id", "__part", "__before")
+
+
+def number_rows(df: DataFrame, file_col: str = "export_file", pos_col: str = "export_row", out: str = "row_number") -> DataFrame:
+    """Number rows 1..n in (file, position) order, copies at one position consecutive."""
+    return numbered(df, [file_col, pos_col], out)

@@ -120,6 +120,16 @@ def unpivot_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.explode(F.array(*items)).alias("x")).select("x.column", "x.value")
 
 
+def for_every_column(stats: DataFrame, columns: list[str]) -> DataFrame:
+    """``stats`` (one row per ``column``) with a row of zeros for each of ``columns`` that it lacks,
+    as when the table is empty."""
+    spark = stats.sparkSession
+    everything = spark.createDataFrame([(c,) for c in columns], "column string")
+    joined = everything.join(stats.withColumn("__found", F.lit(True)), "column", "left")
+    zeros = [F.when(F.col("__found").isNull(), F.lit(0).cast(kind)).otherwise(F.col(c)).alias(c) for c, kind in stats.dtypes if c != "column"]
+    return joined.select("column", *zeros)
+
+
 def profile_numeric(df: DataFrame, columns: list[str] | None = None, approx: bool = False) -> DataFrame:
     """Per numeric column: mean, median, sample standard deviation, min, max, nulls and
     zeros. Booleans read 1/0, NaN reads null; a column without values reports 0 for the
@@ -130,7 +140,7 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, approx: boo
     median = F.percentile_approx(v, 0.5, 10000).cast("double") if approx else F.median(v).cast("double")
     has_values = F.count(v) > 0
     zero = F.lit(0.0)
-    return long.groupBy("column").agg(
+    stats = long.groupBy("column").agg(
         F.when(has_values, F.avg(v)).otherwise(zero).alias("mean"),
         F.when(has_values, median).otherwise(zero).alias("median"),
         F.when(has_values, F.stddev_samp(v)).otherwise(zero).alias("stddev"),
@@ -139,6 +149,7 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, approx: boo
         F.count_if(v.isNull()).cast("bigint").alias("nulls"),
         F.count_if(v == 0).cast("bigint").alias("zeros"),
     )
+    return for_every_column(stats, cols)
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -156,11 +167,12 @@ def profile_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     counted as length 0."""
     cols = columns if columns is not None else text_columns(df)
     v = F.col("value")
-    return unpivot_text(df, cols).groupBy("column").agg(
+    stats = unpivot_text(df, cols).groupBy("column").agg(
         F.count_if(v.isNull()).cast("bigint").alias("nulls"),
         F.count_if(v == "").cast("bigint").alias("empties"),
         F.avg(F.coalesce(F.char_length(v), F.lit(0))).cast("double").alias("avg_length"),
     )
+    return for_every_column(stats, cols)
 
 
 def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 5) -> DataFrame:

@@ -8,7 +8,9 @@ the scan reads just those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,21 +21,23 @@ from visitflow.operators import flatten as FL
 from visitflow.operators.numbering import number_rows
 from visitflow.operators.profile import DEFAULT_THRESHOLD, boxplot_stats, hits_distribution, hits_histogram
 from visitflow.operators.routing import list_outliers, outlier_flag, top_outliers
-from visitflow.session import configure
+from visitflow.session import configure, stored
+from visitflow.sources.sinks import write_reports
+from visitflow.sources.wide_csv import write_wide_csv
 
 ROW_KEYS = ["export_file", "export_row"]
 
 
-def _prepared(df: DataFrame, keep: list[str], cells: tuple[str, ...]) -> DataFrame:
+def _prepared(df: DataFrame, keep: list[str], cells: tuple[str, ...], as_written: bool = True) -> DataFrame:
     configure(df.sparkSession)
     present = [c for c in cells if c in df.columns]
     narrow = df.select(*dict.fromkeys([*keep, *present]))
-    return FL.parse_visit_cells(narrow, present)
+    return FL.parse_visit_cells(narrow, present, as_written)
 
 
 def count_hits(df: DataFrame) -> DataFrame:
     """``export_file, export_row, visit_id, hits_count`` for every raw row."""
-    p = _prepared(df, [*ROW_KEYS, "visit_id"], ("hits",))
+    p = _prepared(df, [*ROW_KEYS, "visit_id"], ("hits",), as_written=False)
     return p.select(*ROW_KEYS, "visit_id", FL.hits_count(F.col("hits_v")).alias("hits_count"))
 
 
@@ -89,12 +93,17 @@ def flatten_hit_lists(df: DataFrame, index_base: int = 1) -> DataFrame:
     return _long(df, ("hits",), lambda p: FL.hit_list_pairs(F.col("hits_v"), index_base))
 
 
-def expanded(df: DataFrame, index_base: int = 1, keep: list[str] | None = None) -> DataFrame:
-    """Parsed rows with ``hits_count`` and the deduplicated ``pairs`` array."""
+def expanded(df: DataFrame, index_base: int = 1, keep: list[str] | None = None, cells=FL.JSON_COLUMNS) -> DataFrame:
+    """Rows with ``hits_count``, the deduplicated ``pairs`` array, and ``failed``: the cells
+    that didn't parse, with their text."""
     keep = keep or ROW_KEYS
-    p = _prepared(df, keep, FL.JSON_COLUMNS)
-    row = F.struct(FL.hits_count(F.col("hits_v")).alias("hits_count"), FL.expanded_pairs(p, index_base).alias("pairs"))
-    return p.select(*keep, F.inline(F.array(row)))
+    cells = [c for c in cells if c in df.columns]
+    p = _prepared(df, keep, tuple(cells))
+    count = FL.hits_count(F.col("hits_v")) if "hits" in cells else F.lit(None).cast("bigint")
+    bad = [F.when(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}_v`").isNull(), F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("raw"))) for c in cells]
+    failed = F.array_compact(F.array(*bad)) if bad else F.array().cast("array<struct<column: string, raw: string>>")
+    row = F.struct(count.alias("hits_count"), FL.expanded_pairs(cells, index_base).alias("pairs"), failed.alias("failed"))
+    return p.select(*[f"`{c}`" for c in keep], F.inline(F.array(row)))
 
 
 def expand_visits_long(df: DataFrame, index_base: int = 1) -> DataFrame:
@@ -141,7 +150,7 @@ def hits_summary(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, approx: bool
 def hits_summary_by_channel(df: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     configure(df.sparkSession)
     narrow = df.select(*ROW_KEYS, "channel", "hits")
-    p = FL.parse_visit_cells(narrow, ["hits"])
+    p = FL.parse_visit_cells(narrow, ["hits"], as_written=False)
     counted = p.select(normalize_label(F.col("channel")).alias("channel"), FL.hits_count(F.col("hits_v")).alias("hits_count"))
     return hits_distribution(counted, "hits_count", threshold, by=["channel"])
 
@@ -164,35 +173,37 @@ def list_hit_outliers(df: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
 
 
 def top_hit_outliers(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, k: int = 10) -> DataFrame:
-    return top_outliers(list_hit_outliers(df, threshold), k).select("rank", *ROW_KEYS, "visit_id", "hits_count", "remaining")
+    counts = stored(count_hits(df).where(F.col("hits_count") > threshold), "outliers")
+    return top_outliers(counts, "hits_count", threshold, ROW_KEYS, k).select("rank", *ROW_KEYS, "visit_id", "hits_count", "remaining")
 
 
 def expand_summary(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
     """Rows processed and routed, maximum hits, and copied / generated column counts."""
-    spark = df.sparkSession
-    e = expanded(df, index_base).persist()
     copied = len([c for c in df.columns if c not in FL.JSON_COLUMNS])
+    return _summary(stored(expanded(df, index_base).select("hits_count", "pairs.name"), "expanded"), copied, threshold)
+
+
+def _summary(rows: DataFrame, copied: int, threshold: int) -> DataFrame:
+    """The run summary of rows with ``hits_count`` and ``name``, the generated names of each."""
     flag = outlier_flag("hits_count", threshold)
-    counts = e.agg(
+    counts = rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_processed"),
         F.count_if(~flag).cast("bigint").alias("normal_rows"),
         F.count_if(flag).cast("bigint").alias("outlier_rows"),
         F.coalesce(F.max("hits_count"), F.lit(0)).cast("bigint").alias("max_hits"),
-    ).collect()[0]
-    generated = e.select(F.explode("pairs.name").alias("name")).distinct().count()
-    e.unpersist()
-    row = (*counts, copied, generated, copied + generated)
+    ).first()
+    generated = rows.select(F.explode("name").alias("name")).distinct().count()
     schema = (
         "rows_processed bigint, normal_rows bigint, outlier_rows bigint, max_hits bigint, "
         "copied_columns bigint, generated_columns bigint, total_columns bigint"
     )
-    return spark.createDataFrame([row], schema)
+    return rows.sparkSession.createDataFrame([(*counts, copied, generated, copied + generated)], schema)
 
 
 def error_summary(df: DataFrame, columns=FL.JSON_COLUMNS) -> DataFrame:
     """One row per raw row with a cell that failed to parse: how many failed, and the
     last failing column in ``columns`` order."""
-    p = _prepared(df, [*ROW_KEYS, "visit_id"], tuple(columns))
+    p = _prepared(df, [*ROW_KEYS, "visit_id"], tuple(columns), as_written=False)
     failed = [F.when(F.col(c).isNotNull() & F.col(f"{c}_v").isNull(), F.lit(c)) for c in columns]
     fails = p.select(*ROW_KEYS, "visit_id", F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("f"))
     return fails.where(F.size("f") > 0).select(
@@ -200,14 +211,6 @@ def error_summary(df: DataFrame, columns=FL.JSON_COLUMNS) -> DataFrame:
     )
 
 
-def error_cells(df: DataFrame, columns=FL.JSON_COLUMNS) -> DataFrame:
-    """Every cell that failed to parse, with its raw text, for the error output."""
-    p = _prepared(df, [*ROW_KEYS, "visit_id"], tuple(columns))
-    items = [F.struct(F.lit(c).alias("column"), F.col(c).alias("raw"), (F.col(c).isNotNull() & F.col(f"{c}_v").isNull()).alias("bad")) for c in columns]
-    cells = p.select(*ROW_KEYS, "visit_id", F.explode(F.array(*items)).alias("x"))
-    return cells.where("x.bad").select(*ROW_KEYS, "visit_id", "x.column", "x.raw")
-
-
 def detect_json_columns(df: DataFrame) -> DataFrame:
     """Per string column: non-null cells, cells shaped like an object or list (not
     parsed), and whether such cells are more than half of the non-null ones."""
@@ -291,88 +294,43 @@ def numbered_rows(df: DataFrame) -> DataFrame:
     return number_rows(df.select(*ROW_KEYS, "visit_id")).select("row_number", *ROW_KEYS, "visit_id")
 
 
-MAX_WIDE_COLUMNS = 20480
-
-
-def generated_names(long: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> list[str]:
-    """Distinct generated names, sorted. Only names reach the Spark driver, and their
-    number is checked: a wider table than ``max_columns`` raises instead of truncating."""
-    names = long.select("name").distinct()
-    count = names.count()
-    if count > max_columns:
-        raise ValueError(f"{count} generated columns exceed the limit of {max_columns}")
-    return sorted(r["name"] for r in names.collect())
-
-
-def _csv_cell(v):
-    needs_quotes = v.rlike('[",\\r\\n]')
-    quoted = F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(needs_quotes, quoted).otherwise(v), F.lit(""))
+def json_columns(df: DataFrame) -> list[str]:
+    """The columns that hold JSON cells by :func:`detect_json_columns`, known ones first."""
+    found = {r["column"] for r in detect_json_columns(df).where("is_json").collect()}
+    return [c for c in FL.JSON_COLUMNS if c in found] + [c for c in df.columns if c in found and c not in FL.JSON_COLUMNS]
 
 
-def wide_table(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1, outliers: bool | None = None,
-               max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """Expanded visits in wide form: copied columns, then one text column per generated
-    name found among the selected rows (``outliers`` True, False, or None for all).
-
-    Each pair learns its column position from a broadcast join with the sorted name
-    list (whose size is capped by ``max_columns``); each row's cells, sorted by position,
-    are rendered as one CSV line with empty fields for absent names, and ``from_csv``
-    turns the line into the wide columns. Work per row is linear in its own pairs,
-    however many columns the table has.
-    """
-    spark = df.sparkSession
-    copied = [c for c in df.columns if c not in FL.JSON_COLUMNS]
-    e = expanded(df, index_base, keep=copied).withColumn("__row", F.monotonically_increasing_id())
-    if outliers is not None:
-        flag = outlier_flag("hits_count", threshold)
-        e = e.where(flag if outliers else ~flag)
-    e = e.checkpoint()
-    long = e.select("__row", F.inline("pairs"))
-    names = generated_names(long, max_columns)
-    if not names:
-        return e.select(*copied)
-    positions = spark.createDataFrame(list(enumerate(names)), "pos int, name string")
-    placed = long.join(F.broadcast(positions), "name").groupBy("__row").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("cells")
-    )
-
-    def piece(c, i):
-        prev = F.when(i == 0, F.lit(-1)).otherwise(F.element_at("cells", i)["pos"])
-        return F.concat(F.repeat(F.lit(","), c["pos"] - prev - 1), F.when(i > 0, F.lit(",")).otherwise(F.lit("")), _csv_cell(c["value"]))
-
-    last = F.element_at("cells", -1)["pos"]
-    body = F.concat(
-        F.when(F.element_at("cells", 1)["pos"] > 0, F.lit("")).otherwise(F.lit("")),
-        F.array_join(F.transform("cells", piece), ""),
-        F.repeat(F.lit(","), F.lit(len(names) - 1) - last),
-    )
-    schema = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
-    lines = placed.select("__row", body.alias("__line"))
-    wide = lines.select("__row", F.from_csv("__line", schema, {"escape": '"', "mode": "FAILFAST"}).alias("__w"))
-    joined = e.select("__row", *copied).join(wide, "__row", "left")
-    return joined.select(*copied, "__w.*")
+def copied_pairs(row: str, columns: list[str]) -> Column:
+    """The given fields of a struct column as pairs of name and text."""
+    return F.array(*[F.struct(F.lit(c).alias("name"), F.col(row)[c].cast("string").alias("value")) for c in columns])
 
 
 def run_expansion(df: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
-    """Step one end to end: write the normal and outlier rows as two wide tables with
-    their own column lists (``normal/``, ``outliers/``), unparseable cells (``errors/``),
-    the hit distribution and the run summary (``reports/``). Outputs are overwritten, so
-    a rerun replaces them whole. Returns the per-row routing table."""
-    import os
-
-    from visitflow.sources.sinks import write_csv, write_reports
+    """Expand raw visits and write every output under ``out_dir``; returns the per-row routing table.
 
-    for name, flag in (("normal", False), ("outliers", True)):
-        write_csv(wide_table(df, threshold, index_base, outliers=flag), os.path.join(out_dir, name))
-    error_cells(df).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
+    ``normal/`` and ``outliers/`` are wide CSV tables: the copied columns, then one column for
+    every name generated among their own rows. ``errors/`` holds cells that didn't parse, with
+    their text; ``reports/`` the hit distribution, its box plot, the top outliers and the run
+    summary. Cells are parsed once. Outputs are overwritten, so a rerun replaces them whole.
+    """
+    cells = json_columns(df)
+    copied = [c for c in df.columns if c not in cells]
+    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in copied]).alias("copied_row"), *[F.col(f"`{c}`") for c in cells])
+    rows = stored(expanded(packed, index_base, ["copied_row"], cells), "expanded")
+    flag = outlier_flag("hits_count", threshold)
+    whole = FL.last_wins(F.concat(copied_pairs("copied_row", copied), F.col("pairs"))).alias("pairs")
+    for name, chosen in (("normal", ~flag), ("outliers", flag)):
+        write_wide_csv(rows.where(chosen).select(whole), os.path.join(out_dir, name), copied)
+    keys = [F.col("copied_row")[c].alias(c) for c in [*ROW_KEYS, "visit_id"]]
+    rows.select(*keys, F.inline("failed")).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
+    routed = rows.select(*keys, "hits_count", flag.alias("outlier"), F.size("pairs").cast("bigint").alias("generated"))
     write_reports(
         {
-            "hits_distribution": hits_summary(df, threshold),
-            "hits_boxplot": hits_boxplot(df),
-            "top_outliers": top_hit_outliers(df, threshold),
-            "summary": expand_summary(df, threshold, index_base),
+            "hits_distribution": hits_distribution(routed, "hits_count", threshold),
+            "hits_boxplot": boxplot_stats(routed, "hits_count"),
+            "top_outliers": top_outliers(routed, "hits_count", threshold, ROW_KEYS),
+            "summary": _summary(rows.select("hits_count", F.col("pairs.name").alias("name")), len(copied), threshold),
         },
         os.path.join(out_dir, "reports"),
     )
-    return expand_visits(df, threshold, index_base)
+    return routed

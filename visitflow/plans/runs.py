@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.plans import expansion as X
-from visitflow.session import configure
+from visitflow.session import configure, scratch_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,7 +70,7 @@ def discover_expanded_columns(spark, tables_dir):
 
 
 def expand_visits(spark, tables_dir):
-    return X.expand_visits(_visits(spark, tables_dir))
+    return X.run_expansion(_visits(spark, tables_dir), scratch_dir(spark, "expand-visits"))
 
 
 def max_hits(spark, tables_dir):
@@ -208,7 +208,9 @@ def normalize_categories(spark, tables_dir):
 
 
 def clean_flat_visits(spark, tables_dir):
-    return _cleaned(spark, tables_dir).clean
+    from visitflow.plans.cleaning import run_cleaning
+
+    return run_cleaning(_flat(spark, tables_dir), scratch_dir(spark, "clean-flat"), FLAT_NUMERIC_TEXT)
 
 
 def profile_numeric_columns(spark, tables_dir):
@@ -245,10 +247,9 @@ def approx_category_cardinality(spark, tables_dir):
 
 
 def split_hit_outliers(spark, tables_dir):
-    from visitflow.operators.routing import outlier_flag
+    from visitflow.operators.routing import write_split
 
-    df = _flat(spark, tables_dir)
-    return df.select("visit_id", "hits_count", outlier_flag("hits_count").alias("outlier"))
+    return write_split(_flat(spark, tables_dir), scratch_dir(spark, "split")).select("visit_id", "hits_count", "outlier")
 
 
 # Checks on the shared tables ------------------------------------------------------
@@ -356,14 +357,12 @@ def record_reconciliation(spark, tables_dir):
 
 def clean_damaged_export_tolerant(spark, tables_dir):
     from visitflow.plans.exports import run_tolerant
-    from visitflow.session import scratch_dir
 
     return run_tolerant(_lines(spark, tables_dir), scratch_dir(spark, "clean-tolerant"))
 
 
 def clean_damaged_export_salvage(spark, tables_dir):
     from visitflow.plans.exports import run_salvage
-    from visitflow.session import scratch_dir
 
     return run_salvage(_lines(spark, tables_dir), scratch_dir(spark, "clean-salvage"))
 
@@ -379,7 +378,6 @@ def clean_summary(spark, tables_dir):
 
 
 def write_clean_csv(spark, tables_dir):
-    from visitflow.session import scratch_dir
     from visitflow.sources.sinks import read_csv_text, write_csv
 
     clean = _cleaned(spark, tables_dir).clean
@@ -388,16 +386,11 @@ def write_clean_csv(spark, tables_dir):
     return read_csv_text(spark, target, clean.columns)
 
 
-def expand_visits_wide(spark, tables_dir):
-    return X.wide_table(_visits(spark, tables_dir))
-
-
 def write_audit_reports(spark, tables_dir):
     """Persist the audit of a cleaning run over flat_visits and a tolerant run over the
     damaged exports, one dataset per report, and return what was written: report name,
     folder and row count read back from storage."""
     from visitflow.plans.exports import clean_summary as summary
-    from visitflow.session import scratch_dir
     from visitflow.sources.exports import header_names, read_tolerant
     from visitflow.sources.sinks import write_reports
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Repeated keys inside one JSON object keep the last value, as Python's json module does.
 _REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -46,3 +46,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the checkpoint root and read it back.
+
+    This cuts lineage: what follows reads the result instead of computing it again, and a
+    lost executor costs only the tasks it was running.
+    """
+    path = scratch_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from visitflow.functions import csvfields as CF
 from visitflow.functions.text import WHITESPACE_CLASS
 from visitflow.operators.numbering import BLOCK_ROWS, running_aggregates
+from visitflow.session import stored
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -115,7 +116,7 @@ def conform_columns(lines: DataFrame, names: list[str] | None = None) -> DataFra
 def decoded_lines(lines: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
     """Each line decoded in its file's encoding; BOM and trailing CR dropped."""
     enc = (encodings if encodings is not None else file_encodings(lines)).select("file_name", "encoding")
-    joined = lines.join(F.broadcast(enc), "file_name", "left")
+    joined = lines.join(enc, "file_name", "left")
     text = F.when(F.col("encoding") == UTF8, F.decode("line", UTF8)).otherwise(F.decode("line", LATIN1))
     return joined.select("file_name", "line_no", _strip_line(text, F.col("line_no")).alias("text"))
 
@@ -187,3 +188,12 @@ def read_tolerant(lines: DataFrame, names: list[str] | None = None):
     the other, numbered 1.. within its file."""
     names = names or header_names(lines)
     return parse_tolerant(assemble_records(decoded_lines(lines)), names)
+
+
+def read_tolerant_into(lines: DataFrame, rejects_path: str, names: list[str] | None = None) -> DataFrame:
+    """The kept records of a tolerant read; rejected ones are written to ``rejects_path`` with their
+    file, record number, raw text and reason. Records are assembled once for both."""
+    names = names or header_names(lines)
+    kept, rejects = parse_tolerant(stored(assemble_records(decoded_lines(lines)), "records"), names)
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    return kept
