@@ -305,32 +305,58 @@ def copied_pairs(row: str, columns: list[str]) -> Column:
     return F.array(*[F.struct(F.lit(c).alias("name"), F.col(row)[c].cast("string").alias("value")) for c in columns])
 
 
-def run_expansion(df: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
+def run_expansion(
+    df: DataFrame, out_dir: str, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1, keys: tuple[str, ...] = (*ROW_KEYS, "visit_id")
+) -> DataFrame:
     """Expand raw visits and write every output under ``out_dir``; returns the per-row routing table.
 
     ``normal/`` and ``outliers/`` are wide CSV tables: the copied columns, then one column for
     every name generated among their own rows. ``errors/`` holds cells that didn't parse, with
     their text; ``reports/`` the hit distribution, its box plot, the top outliers and the run
     summary. Cells are parsed once. Outputs are overwritten, so a rerun replaces them whole.
+    ``keys`` are the columns that identify a row in errors, reports and the routing table.
     """
+    return _run_expansion(df, out_dir, threshold, index_base, keys).select(*keys, "hits_count", "outlier", "generated")
+
+
+def run_expansion_cells(df: DataFrame, out_dir: str, key: str, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
+    """As :func:`run_expansion`, but returns the filled cells of both wide tables: key, outlier, name, value."""
+    rows = _run_expansion(df, out_dir, threshold, index_base, (key,))
+    return rows.select(key, "outlier", F.inline("pairs")).where((F.col("value") != "") & (F.col("name") != key))
+
+
+def _run_expansion(df: DataFrame, out_dir: str, threshold: int, index_base: int, keys: tuple[str, ...]) -> DataFrame:
     cells = json_columns(df)
     copied = [c for c in df.columns if c not in cells]
     packed = df.select(F.struct(*[F.col(f"`{c}`") for c in copied]).alias("copied_row"), *[F.col(f"`{c}`") for c in cells])
     rows = stored(expanded(packed, index_base, ["copied_row"], cells), "expanded")
-    flag = outlier_flag("hits_count", threshold)
-    whole = FL.last_wins(F.concat(copied_pairs("copied_row", copied), F.col("pairs"))).alias("pairs")
-    for name, chosen in (("normal", ~flag), ("outliers", flag)):
-        write_wide_csv(rows.where(chosen).select(whole), os.path.join(out_dir, name), copied)
-    keys = [F.col("copied_row")[c].alias(c) for c in [*ROW_KEYS, "visit_id"]]
-    rows.select(*keys, F.inline("failed")).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
-    routed = rows.select(*keys, "hits_count", flag.alias("outlier"), F.size("pairs").cast("bigint").alias("generated"))
+    # Generated names are distinct already; only a copied column may clash with one of them.
+    kept = F.filter(copied_pairs("copied_row", copied), lambda p: ~F.array_contains("pairs.name", p["name"]))
+    named = [F.col("copied_row")[c].alias(c) for c in keys]
+    routed = rows.select(
+        *named, "hits_count", outlier_flag("hits_count", threshold).alias("outlier"),
+        F.size("pairs").cast("bigint").alias("generated"), F.concat(kept, F.col("pairs")).alias("pairs"),
+    )
+    for name, chosen in (("normal", "NOT outlier"), ("outliers", "outlier")):
+        write_wide_csv(routed.where(chosen).select("pairs"), os.path.join(out_dir, name), copied)
+    rows.select(*named, F.inline("failed")).write.mode("overwrite").parquet(os.path.join(out_dir, "errors"))
     write_reports(
         {
             "hits_distribution": hits_distribution(routed, "hits_count", threshold),
             "hits_boxplot": boxplot_stats(routed, "hits_count"),
-            "top_outliers": top_outliers(routed, "hits_count", threshold, ROW_KEYS),
+            "top_outliers": top_outliers(routed.drop("pairs"), "hits_count", threshold, list(keys)),
             "summary": _summary(rows.select("hits_count", F.col("pairs.name").alias("name")), len(copied), threshold),
         },
         os.path.join(out_dir, "reports"),
     )
     return routed
+
+
+def outlier_width(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
+    """The hits summary, and how many columns the hits of all outliers generate (``outlier_columns``)."""
+    configure(df.sparkSession)
+    parsed = FL.parse_visit_cells(df.select("hits"), ["hits"], as_written=False)
+    counted = parsed.select("hits_v", FL.hits_count(F.col("hits_v")).alias("hits_count"))
+    names = counted.where(F.col("hits_count") > threshold).select(F.explode(FL.hit_pairs(F.col("hits_v"), index_base)["name"]).alias("name"))
+    summary = hits_distribution(counted, "hits_count", threshold)
+    return summary.withColumn("outlier_columns", F.coalesce(names.agg(F.count_distinct("name")).scalar(), F.lit(0)))

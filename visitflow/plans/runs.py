@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitflow.plans import dashboards
 from visitflow.plans import expansion as X
 from visitflow.session import configure, scratch_dir
 
@@ -412,3 +413,39 @@ def write_audit_reports(spark, tables_dir):
     written = write_reports(reports, scratch_dir(spark, "audit"))
     rows = [(name, path, spark.read.json(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
+
+
+# Dashboards and other exports --------------------------------------------------------
+
+
+def build_hit_table(spark, tables_dir):
+    """One typed row per hit of every current visit, written as a table."""
+    return dashboards.replace_table(dashboards.hit_table(_visits(spark, tables_dir)), scratch_dir(spark, "hit-table"))
+
+
+def dashboard_daily_kpis(spark, tables_dir):
+    """Daily figures by channel and country, written as a table."""
+    return dashboards.replace_table(dashboards.daily_kpis(_visits(spark, tables_dir)), scratch_dir(spark, "daily-kpis"))
+
+
+def page_report(spark, tables_dir):
+    return dashboards.page_report(_visits(spark, tables_dir))
+
+
+def product_sales(spark, tables_dir):
+    return dashboards.product_sales(_visits(spark, tables_dir))
+
+
+def visit_change_feed(spark, tables_dir):
+    return dashboards.change_feed(_visits(spark, tables_dir))
+
+
+def expand_app_sessions(spark, tables_dir):
+    """Filled cells of the wide session tables; their JSON columns are found in the data."""
+    sessions = table(spark, tables_dir, "app_sessions")
+    return X.run_expansion_cells(sessions, scratch_dir(spark, "app-sessions"), "session_id")
+
+
+def session_hits_width(spark, tables_dir):
+    """Hits summary and generated width of sessions with up to thousands of hits."""
+    return X.outlier_width(table(spark, tables_dir, "app_sessions"))
