@@ -32,11 +32,20 @@ _CHUNK = "chunk long, doc_ids array<long>, learns array<boolean>, lengths binary
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zlib.compress(values.tobytes(), 1)
+    """Compress numbers with all their lowest bytes first, then all the next: high bytes are mostly alike."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), kind)
+    planes, size = np.frombuffer(zlib.decompress(data), np.uint8), np.dtype(kind).itemsize
+    return planes.reshape(size, len(planes) // size).T.copy().view(kind).ravel()
+
+
+def _by_frequency(counts: np.ndarray) -> np.ndarray:
+    """The rank of each count, the largest first."""
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return ranks
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,10 +53,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def finish() -> pa.RecordBatch:
         tokens = np.concatenate([h[3] for h in held])
-        vocabulary, local = np.unique(tokens, return_inverse=True)
+        distinct, local, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        ranks = _by_frequency(counts)
+        vocabulary = np.empty_like(distinct)
+        vocabulary[ranks] = distinct
         columns = [
             int.from_bytes(os.urandom(8), "little", signed=True), [i for h in held for i in h[0]], [i for h in held for i in h[1]],
-            np.concatenate([h[2] for h in held]).astype(np.int32).tobytes(), vocabulary.tobytes(), _pack(local.astype(np.int32)),
+            np.concatenate([h[2] for h in held]).astype(np.int32).tobytes(), vocabulary.tobytes(), _pack(ranks[local].astype(np.int32)),
         ]
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(columns, kinds, strict=True)], [c.split()[0] for c in _CHUNK.split(", ")])
@@ -78,32 +90,42 @@ class _Chunk:
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """First and second word and count of each distinct pair; which pair each token ends. Texts begin behind an end."""
-        before = np.concatenate([[np.searchsorted(self.vocabulary, _END)], self.tokens[:-1]])
+        before = np.concatenate([np.flatnonzero(self.vocabulary == _END), self.tokens[:-1]])
         size = len(self.vocabulary)
         codes, which = np.unique(before * size + self.tokens, return_inverse=True)
         return codes // size, codes % size, np.bincount(which[self.learnt], minlength=len(codes)).astype(np.uint32), which
 
 
-def _gather(answers: list[dict], owners: np.ndarray, kind: type) -> np.ndarray:
+def _gather(answers: list[dict], owners: np.ndarray, kind: type, field: str = "answer") -> np.ndarray:
     """Put the answers of all partitions back into the order of the questions."""
     values = np.zeros(len(owners), kind)
     for answer in answers:
-        values[owners == answer["part"]] = _unpack(answer["answer"], kind)
+        values[owners == answer["part"]] = _unpack(answer[field], kind)
     return values
 
 
-def _count_words(table: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
-    counts = np.concatenate([_unpack(c.as_py(), np.uint32) for c in table.column("counts")])
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(which, counts, len(distinct)).astype(np.int64)
-    edges = np.cumsum([0, *map(len, keys)])
-    part = table.column("part")[0].as_py()
-    return pa.table({
-        "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()), "part": pa.array([part] * (len(keys) + 1), pa.int32()),
-        "answer": pa.array([*(_pack(totals[which[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)), None], pa.binary()),
-        "tokens": pa.array([0] * len(keys) + [int(totals.sum())]), "types": pa.array([0] * len(keys) + [int((totals > 0).sum())]),
-    })
+def _count_words(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Answer every chunk with the counts of its words, and with a number for each: small for frequent words."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+        counts = np.concatenate([_unpack(c.as_py(), np.uint32) for c in table.column("counts")])
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(which, counts, len(distinct)).astype(np.int64)
+        edges = np.cumsum([0, *map(len, keys)])
+        part = table.column("part")[0].as_py()
+        numbers = _by_frequency(totals) * parts + part
+
+        def answers(values: np.ndarray) -> pa.Array:
+            return pa.array([*(_pack(values[which[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)), None], pa.binary())
+
+        return pa.table({
+            "chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()), "part": pa.array([part] * (len(keys) + 1), pa.int32()),
+            "answer": answers(totals), "numbers": answers(numbers),
+            "tokens": pa.array([0] * len(keys) + [int(totals.sum())]), "types": pa.array([0] * len(keys) + [int((totals > 0).sum())]),
+        })
+
+    return run
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -137,8 +159,8 @@ def pair_probabilities(first: np.ndarray, counts: np.ndarray, lower: np.ndarray)
 def _score_pairs(tokens: int, types: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         cells = table.to_pylist()
-        first = np.concatenate([np.repeat(np.frombuffer(c["firsts"], np.uint64), _unpack(c["runs"], np.int32)) for c in cells])
-        seconds = [np.frombuffer(c["seconds"], np.uint64) for c in cells]
+        first = np.concatenate([np.repeat(_unpack(c["firsts"], np.int64), _unpack(c["runs"], np.int32)) for c in cells])
+        seconds = [_unpack(c["seconds"], np.int64) for c in cells]
         second, edges = np.concatenate(seconds), np.cumsum([0, *map(len, seconds)])
         counts = np.concatenate([_unpack(c["counts"], np.uint32) for c in cells]).astype(np.int64)
         known = np.concatenate([_unpack(c["known"], np.int64) for c in cells])
@@ -184,12 +206,12 @@ def score(rows: DataFrame, learns: Column) -> DataFrame:
 
     counted = stored(
         chunks.mapInArrow(ask_words, "part int, chunk long, keys binary, counts binary").groupBy("part")
-        .applyInArrow(_count_words, "chunk long, part int, answer binary, tokens long, types long"),
+        .applyInArrow(_count_words(parts), "chunk long, part int, answer binary, numbers binary, tokens long, types long"),
         "word-counts",
     )
     total = counted.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = total.tokens or 0, total.types or 0
-    known = counted.where("chunk IS NOT NULL").groupBy("chunk").agg(F.collect_list(F.struct("part", "answer")).alias("words"))
+    known = counted.where("chunk IS NOT NULL").groupBy("chunk").agg(F.collect_list(F.struct("part", "answer", "numbers")).alias("words"))
     informed = chunks.join(known, "chunk")
 
     def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,12 +219,13 @@ def score(rows: DataFrame, learns: Column) -> DataFrame:
             for row in range(batch.num_rows):
                 chunk = _Chunk(batch, row)
                 owners = chunk.vocabulary % np.uint64(parts)
-                known = _gather(batch.column("words")[row].as_py(), owners, np.int64)
+                answers = batch.column("words")[row].as_py()
+                known, numbers = _gather(answers, owners, np.int64), _gather(answers, owners, np.int64, "numbers")
                 first, second, counts, _ = chunk.pairs()
                 for part in np.unique(owners[first]):
                     mine = owners[first] == part
                     firsts, runs = np.unique(first[mine], return_counts=True)
-                    values = [chunk.vocabulary[firsts].tobytes(), _pack(runs.astype(np.int32)), chunk.vocabulary[second[mine]].tobytes(), _pack(counts[mine]), _pack(known[second[mine]])]
+                    values = [_pack(numbers[firsts]), _pack(runs.astype(np.int32)), _pack(numbers[second[mine]]), _pack(counts[mine]), _pack(known[second[mine]])]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(part)], pa.int32()), batch.column("chunk").slice(row, 1), *(pa.array([v], pa.binary()) for v in values)],
                         ["part", "chunk", "firsts", "runs", "seconds", "counts", "known"],
