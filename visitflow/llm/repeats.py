@@ -5,11 +5,17 @@ hash. Equal windows have equal anchors, wherever they stand, so windows only nee
 the bytes behind their anchors agree. Neighbouring windows share an anchor and are treated as one
 group: if the whole group recurs, so does each of its windows. Only where groups agree behind the
 anchor but differ elsewhere, at the edges of repeats, are single windows compared.
+
+Texts are packed into compressed chunks. A chunk asks the partition that owns a hash whether it
+recurs, once per distinct hash, and gets back a small answer of its own. So only hashes are
+shuffled, and a passage found in every text costs one entry per chunk, not one per occurrence.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitflow.llm.storage import documents, stored
-from visitflow.llm.textbytes import flat, prefix_hash, slices, span_hash
+from visitflow.llm.textbytes import flat, prefix_hash, runs, slices, span_hash
 
 LENGTH = 200
 _GRAM = 8
@@ -52,68 +58,109 @@ def window_groups(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return starts[new], starts[np.append(new[1:], len(starts)) - 1], anchors[new]
 
 
-def _groups(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            data, offsets = flat(part.column("text"))
-            first, last, anchors = window_groups(data, offsets, length)
-            sums = prefix_hash(data)
-            core = span_hash(sums, anchors, anchors + length - length // 2 + 1)
-            whole = span_hash(sums, first, last + length)
-            row = np.searchsorted(offsets, first, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row").take(pa.array(row)), pa.array((first - offsets[row]).astype(np.int32)), pa.array((last - first).astype(np.int32)),
-                 pa.array(core.view(np.int64)), pa.array((whole + (anchors - first).astype(np.uint64)).view(np.int64))],
-                ["row", "first", "more", "core", "whole"],
-            )
-
-    return run
-
-
-def _windows(length: int):
-    """Hashes of the single windows of all groups that are still open."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            data, offsets = flat(part.column("text"))
-            sums = prefix_hash(data)
-            found, rows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for number, groups in enumerate(part.column("groups")):
-                for group in groups.as_py():
-                    found.append(offsets[number] + group["first"] + np.arange(group["more"] + 1))
-                    rows.append(np.full(group["more"] + 1, number))
-            starts, row = np.concatenate(found), np.concatenate(rows)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row").take(pa.array(row)), pa.array((starts - offsets[row]).astype(np.int32)), pa.array(span_hash(sums, starts, starts + length).view(np.int64))],
-                ["row", "first", "window"],
-            )
-
-    return run
-
-
-def _cut(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = []
-            for text, groups in zip(batch.column("text").cast(pa.large_binary()), batch.column("groups"), strict=True):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                for group in groups.as_py() or ():
-                    change[group["first"]] += 1
-                    change[group["first"] + group["more"] + length] -= 1
-                gone = np.cumsum(change[:-1]) > 0
-                spans = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1)
-                ends = np.flatnonzero(np.diff(np.concatenate([gone, [False]]).astype(np.int8)) == -1) + 1
-                removed = [{"start": int(a), "end": int(b)} for a, b in zip(spans, ends, strict=True)]
-                results.append((len(data), int(gone.sum()), len(spans), hashlib.sha256(data[~gone].tobytes()).hexdigest(), removed))
-            columns = list(zip(*results, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"],
-            )
-
-    return run
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        data, offsets = flat(part.column("text"))
+        name = int.from_bytes(os.urandom(8), "little", signed=True)
+        yield pa.RecordBatch.from_pylist(
+            [{"chunk": name, "doc_ids": part.column("doc_id").to_pylist(), "offsets": offsets.tobytes(), "text": zlib.compress(data.tobytes(), 1)}],
+            pa.schema([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.binary()), ("text", pa.binary())]),
+        )
+
+
+class _Questions:
+    """Hashes dealt to the partitions that own them."""
+
+    def __init__(self, owners: np.ndarray, parts: int):
+        owners = owners % np.uint64(parts)
+        self.order = np.argsort(owners, kind="stable")
+        self.edges = np.searchsorted(owners[self.order], np.arange(parts + 1, dtype=np.uint64))
+
+    def ask(self, chunk: int, **columns: np.ndarray) -> pa.RecordBatch:
+        """One row per partition asked; a column without values is empty in each."""
+        asked = np.flatnonzero(np.diff(self.edges))
+        cells = {n: pa.array([v[self.order[self.edges[p] : self.edges[p + 1]]].tobytes() if len(v) else b"" for p in asked], pa.binary()) for n, v in columns.items()}
+        return pa.RecordBatch.from_pydict({"part": pa.array(asked, pa.int32()), "chunk": pa.array([chunk] * len(asked), pa.int64()), **cells})
+
+    def told(self, answers: list[dict] | None) -> np.ndarray:
+        values = np.zeros(len(self.order), np.uint8)
+        for answer in answers or ():
+            part = answer["part"]
+            values[self.order[self.edges[part] : self.edges[part + 1]]] = np.frombuffer(zlib.decompress(answer["answer"]), np.uint8)
+        return values
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For each hash asked about: whether it recurs, and whether this is the first of several kinds with one core."""
+    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")]
+    key, often = np.concatenate(keys), np.concatenate([np.frombuffer(c.as_py(), np.uint8) for c in table.column("often")])
+    _, first, which = np.unique(key, return_index=True, return_inverse=True)
+    state = (np.bincount(which, often) > 1).astype(np.uint8)[which] * np.uint8(_REPEATED)
+    core = np.frombuffer(b"".join(c.as_py() for c in table.column("cores")), np.uint64)
+    if len(core):
+        _, of_core, kinds = np.unique(core[first], return_inverse=True, return_counts=True)
+        state[first[kinds[of_core] > 1]] |= np.uint8(_OPEN)
+    edges = np.cumsum([0, *map(len, keys)])
+    answers = [zlib.compress(state[a:b].tobytes(), 1) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return pa.table({"chunk": table.column("chunk"), "part": table.column("part"), "answer": pa.array(answers, pa.binary())})
+
+
+class _Chunk:
+    """The texts of one chunk and their groups of windows."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, length: int, parts: int):
+        self.name, self.doc_ids = batch.column("chunk")[row].as_py(), batch.column("doc_ids")[row].as_py()
+        self.offsets = np.frombuffer(batch.column("offsets")[row].as_py(), np.int64)
+        self.data = np.frombuffer(zlib.decompress(batch.column("text")[row].as_py()), np.uint8)
+        self.length, self.parts = length, parts
+        self.first, self.last, anchors = window_groups(self.data, self.offsets, length)
+        self.sums = prefix_hash(self.data)
+        core = span_hash(self.sums, anchors, anchors + length - length // 2 + 1)
+        whole = span_hash(self.sums, self.first, self.last + length) + (anchors - self.first).astype(np.uint64)
+        self.kinds, self.speakers, self.kind, self.often = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+        self.cores = core[self.speakers]
+        self.groups = _Questions(self.cores, parts)
+
+    def ask_groups(self) -> pa.RecordBatch:
+        return self.groups.ask(self.name, keys=self.kinds, cores=self.cores, often=np.minimum(self.often, 2).astype(np.uint8))
+
+    def windows(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the windows of open groups; their distinct hashes, which each has, and how many have it."""
+        groups = self.speakers[state & _OPEN > 0]
+        sizes = self.last[groups] - self.first[groups] + 1
+        starts = np.repeat(self.first[groups] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        return starts, *np.unique(span_hash(self.sums, starts, starts + self.length), return_inverse=True, return_counts=True)
+
+    def ask_windows(self, groups: list[dict] | None) -> pa.RecordBatch:
+        _, hashes, _, often = self.windows(self.groups.told(groups))
+        return _Questions(hashes, self.parts).ask(self.name, keys=hashes, cores=hashes[:0], often=np.minimum(often, 2).astype(np.uint8))
+
+    def cut(self, groups: list[dict] | None, windows: list[dict] | None) -> pa.RecordBatch:
+        state = self.groups.told(groups)
+        starts, hashes, which, _ = self.windows(state)
+        starts = starts[(_Questions(hashes, self.parts).told(windows) > 0)[which]]
+        again = (state & _REPEATED > 0)[self.kind]
+        change = np.zeros(len(self.data) + 1, np.int64)
+        np.add.at(change, np.concatenate([self.first[again], starts]), 1)
+        np.add.at(change, np.concatenate([self.last[again], starts]) + self.length, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        begins, ends = runs(gone, self.offsets)
+        results = []
+        for doc_id, start, end in zip(self.doc_ids, self.offsets[:-1], self.offsets[1:], strict=True):
+            mine = slice(*np.searchsorted(begins, [start, end]))
+            removed = [{"start": int(a - start), "end": int(b - start)} for a, b in zip(begins[mine], ends[mine], strict=True)]
+            kept = self.data[start:end][~gone[start:end]]
+            results.append({
+                "doc_id": doc_id, "n_bytes": int(end - start), "n_removed": int(end - start) - len(kept), "n_spans": len(removed),
+                "kept_sha256": hashlib.sha256(kept.tobytes()).hexdigest(), "removed": removed,
+            })
+        return pa.RecordBatch.from_pylist(results, _RESULT)
+
+
+_RESULT = pa.schema([
+    ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()),
+    ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+])
 
 
 def remove_repeats(rows: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -123,30 +170,26 @@ def remove_repeats(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     same text or another; every copy goes. Strings never cross texts. Null texts are empty; texts
     shorter than ``length`` stay whole. Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = rows.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
-    groups = stored(texts.select("row", "text").mapInArrow(_groups(length), "row long, first int, more int, core long, whole long"), "window-groups")
-    whole = groups.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first")).alias("speaker"))
-    shared = whole.groupBy("core").agg(F.sum("n").alias("of_core"), F.count(F.lit(1)).alias("kinds")).where("of_core > 1")
-    # Where groups of one core differ, each kind is compared once, through its first member.
-    known = whole.join(shared, "core").select("core", "whole", "n", "speaker", "kinds")
-    placed = stored(
-        groups.join(known, ["core", "whole"]).selectExpr(
-            "row", "first", "more", f"IF(n > 1, {_REPEATED}, 0) + IF(kinds > 1 AND speaker = struct(row, first), {_OPEN}, 0) AS state"
-        ),
-        "shared-groups",
-    )
-    open_ = placed.where(f"state >= {_OPEN}").groupBy("row").agg(F.collect_set(F.struct("first", "more")).alias("groups"))
-    windows = stored(
-        texts.select("row", "text").dropDuplicates(["row"]).join(open_, "row").select("row", "text", "groups").mapInArrow(_windows(length), "row long, first int, window long"), "windows"
-    )
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    found = placed.where(f"state % {_OPEN} = {_REPEATED}").select("row", "first", "more").union(
-        windows.join(again, "window").selectExpr("row", "first", "0 AS more")
-    )
-    spans = found.groupBy("row").agg(F.collect_set(F.struct("first", "more")).alias("groups"))
-    return texts.join(spans, "row", "left").select("doc_id", "text", "groups").mapInArrow(
-        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start: long, end: long>>"
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    chunks = stored(texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, offsets binary, text binary"), "chunks")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Chunk, dict]]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield _Chunk(batch, row, length, parts), {n: batch.column(n)[row].as_py() for n in ("groups", "windows") if n in batch.schema.names}
+
+    def answered(questions: DataFrame, name: str) -> DataFrame:
+        answers = stored(questions.groupBy("part").applyInArrow(_answer, "chunk long, part int, answer binary"), name)
+        return answers.groupBy("chunk").agg(F.collect_list(F.struct("part", "answer")).alias(name))
+
+    asked = "part int, chunk long, keys binary, cores binary, often binary"
+    groups = answered(chunks.mapInArrow(lambda b: (c.ask_groups() for c, _ in each(b)), asked), "groups")
+    informed = chunks.join(groups, "chunk", "left")
+    windows = answered(informed.mapInArrow(lambda b: (c.ask_windows(**told) for c, told in each(b)), asked), "windows")
+    return informed.join(windows, "chunk", "left").mapInArrow(
+        lambda b: (c.cut(**told) for c, told in each(b)),
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start: long, end: long>>",
     )
 
 
