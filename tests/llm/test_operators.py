@@ -4,6 +4,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +148,22 @@ def test_benchmark_passage_with_replaced_words(spark, documents, nothing):
     assert decontaminate.find_overlaps(documents, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("window", "equal"), [(10, 0.8), (12, 0.75)])
+def test_benchmark_passage_wherever_words_are_replaced(spark, window, equal):
+    # Made up: no word occurs twice. Every item is altered in every way that still counts.
+    short = " ".join(f"s{k}" for k in range(7))
+    items, rows = [(1, short)], [(0, short)]
+    for length in range(8, window + 1):
+        item = [f"i{length}w{k}" for k in range(length)]
+        items.append((length, " ".join(item)))
+        for places in combinations(range(length), length - int(np.ceil(equal * length))):
+            altered = ["other" if k in places else w for k, w in enumerate(item)]
+            rows.append((len(rows), " ".join(["before", *altered, "behind"])))
+    table, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_overlaps(table, benchmark, window, equal).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, len(rows)))
+
+
 def test_mixture_keeps_every_source_within_one_block(spark, documents, nothing):
     parts = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1)], "source string, parts int")
     plan = mixing.timetable(parts).orderBy("slot").collect()

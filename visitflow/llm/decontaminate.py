@@ -3,12 +3,13 @@
 A spaced seed is a fixed mask over neighbouring words: places marked 0 are ignored. Wherever a
 document and a benchmark item agree on the marked words, their hashes meet in a join, whatever
 stands in the ignored places. Around every such hit the two texts are then compared word by word.
+The masks are chosen so that at least one fits into every passage, wherever its replaced words stand.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,34 @@ from pyspark.sql import functions as F
 from visitflow.llm.storage import documents, stored
 from visitflow.llm.textbytes import mix, slices, flat, words
 
-MASKS = ("11101011", "110010111", "1101100101")
 WINDOW = 10
 EQUAL = 0.8
+LEAST_WORDS = 8
+#: Fit into any 10 words of which 2 are replaced, and any 8 or 9 of which 1 is.
+MASKS = ("1111011", "11001111", "111111", "110101011", "110110011")
 _FILTER_BITS = 1 << 25
 
 
-def seeds(hashes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def masks_for(window: int, equal: float) -> tuple[str, ...]:
+    """Masks that miss no passage of ``window`` words (or of a shorter item) with the share ``equal`` of equal words.
+
+    Away from the defaults this is one mask without gaps: the longest run of equal words that is
+    left however the replaced words are spread. The more may be replaced, the shorter and slower it is.
+    """
+    if window == WINDOW and equal >= EQUAL:
+        return MASKS
+    runs = []
+    for width in range(min(LEAST_WORDS, window), window + 1):
+        same = int(np.ceil(equal * width))
+        runs.append(-(-same // (width - same + 1)))
+    return ("1" * max(1, min(runs)),)
+
+
+def seeds(hashes: np.ndarray, edges: np.ndarray, masks: tuple[str, ...] = MASKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all masked places of all texts, and the word each begins at; none crosses a text's edge."""
     found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     room = np.repeat(edges[1:], np.diff(edges))
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         count = len(hashes) - len(mask) + 1
         if count <= 0:
             continue
@@ -66,15 +84,20 @@ def _passes(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
     return ok
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        hashes, edges, _ = words(*flat(part.column("text")))
-        found, places = seeds(hashes, edges)
-        row = np.searchsorted(edges, places, "right") - 1
-        yield pa.RecordBatch.from_arrays(
-            [part.column("item_id").take(pa.array(row)), pa.array(found.view(np.int64)), pa.array((places - edges[row]).astype(np.int32))],
-            ["item_id", "seed", "item_word"],
-        )
+def _item_seeds(masks: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, edges, _ = words(*flat(part.column("text")))
+            found, places = seeds(hashes, edges, masks)
+            row = np.searchsorted(edges, places, "right") - 1
+            enough = np.diff(edges)[row] >= LEAST_WORDS
+            found, places, row = found[enough], places[enough], row[enough]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("item_id").take(pa.array(row)), pa.array(found.view(np.int64)), pa.array((places - edges[row]).astype(np.int32))],
+                ["item_id", "seed", "item_word"],
+            )
+
+    return run
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +134,15 @@ def find_overlaps(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, e
     say too little and are never reported; nor are null or empty texts. ``version`` is a hash of the
     document's text, which tells apart rows that share an identifier. Other columns are ignored.
     """
+    masks = masks_for(window, equal)
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    item_seeds = stored(items.mapInArrow(_item_seeds, "item_id long, seed long, item_word int"), "benchmark-seeds")
+    item_seeds = stored(items.mapInArrow(_item_seeds(masks), "item_id long, seed long, item_word int"), "benchmark-seeds")
     shared = rows.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, edges, _ = words(*flat(part.column("text")))
-            found, places = seeds(hashes, edges)
+            found, places = seeds(hashes, edges, masks)
             passed = _passes(shared.value, found)
             found, places = found[passed], places[passed]
             row = np.searchsorted(edges, places, "right") - 1
