@@ -38,16 +38,26 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(leaks, same, "left_anti")
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """Documents with _place, the slot and block_offset of each in the mixture."""
+    order = mixing.interleave(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "block_offset")).alias("_place"))
+    return docs.join(order, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, stored in the order of the mixture."""
-    order = mixing.interleave(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "block_offset")).alias("_place"))
-    placed = docs.join(order, F.col("doc_id") == F.col("_id"), "left")
-    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
+    return with_place(docs).repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with the shard that each belongs to."""
-    return sharding.with_shards(docs)
+    """All documents with their shard and their place in the mixture, each shard stored in that order.
+
+    Files may be read back in any order, so whoever reads a shard sorts by slot and block_offset.
+    A shard may fill several files. Columns already named shard, slot or block_offset are replaced.
+    """
+    place = ["shard", "slot", "block_offset"]
+    placed = with_place(docs).drop("slot", "block_offset").select("*", "_place.slot", "_place.block_offset").drop("_place")
+    return sharding.with_shards(placed).repartitionByRange(*place).sortWithinPartitions(*place)
 
 
 STAGES = [

@@ -1,8 +1,10 @@
 """The pipeline's stages hand on whole documents, each with its decision in effect."""
 
 import os
+from collections import defaultdict
 
 import corpus_pipeline
+from visitflow.llm import mixing
 
 
 def test_stages_filter_and_keep_the_columns(spark):
@@ -15,3 +17,25 @@ def test_stages_filter_and_keep_the_columns(spark):
         docs = after
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.count() == docs.count() and last.where("shard IS NULL").count() == 0
+
+
+def test_every_shard_follows_the_mixture(spark, tmp_path):
+    # Made up: three sources of unequal size, a repeated identifier, and a row without one.
+    rows = [(i, "word " * (i % 50 + 1000), "abbcccccc"[i % 9]) for i in range(900)]
+    docs = spark.createDataFrame([*rows, rows[5], (None, "x", "a")], "doc_id long, text string, source string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        corpus_pipeline.assign_shards(spark, docs, "").write.parquet(str(tmp_path / "shards"))
+    finally:
+        spark.conf.unset(merging)
+    stored = spark.read.parquet(str(tmp_path / "shards")).selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS line").collect()
+    assert len(stored) == len(rows) + 2 and len({r.file for r in stored}) > 1
+    places = defaultdict(set)
+    for r in mixing.interleave(docs).collect():
+        places[r.doc_id].add((r.slot, r.block_offset))
+    assert all((r.slot, r.block_offset) == min(places[r.doc_id]) for r in stored)
+    files = defaultdict(list)
+    for r in sorted(stored, key=lambda r: r.line):
+        files[r.file].append((r.shard, r.slot, r.block_offset))
+    assert all(found == sorted(found) for found in files.values())
