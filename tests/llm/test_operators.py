@@ -261,3 +261,18 @@ def test_likelihood_base_matches_formula(documents, nothing, rows):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found) == expected
     assert all(r.score < 0 and r.train_tokens == total for r in found)
     assert backoff.score(nothing, F.lit(True)).count() == 0
+
+
+def test_likelihood_does_not_depend_on_partitions(spark, documents, rows):
+    from pyspark.sql import functions as F
+
+    name, found = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(name)
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set(name, parts)
+            found.append(sorted((r.doc_id, r.n_tokens, r.score) for r in backoff.score(documents, F.col("doc_id") % 2 != 0).collect()))
+    finally:
+        spark.conf.set(name, before)
+    assert len(found[0]) == len(rows)
+    assert np.allclose(*found, rtol=1e-9)

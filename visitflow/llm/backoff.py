@@ -4,11 +4,11 @@ Texts are packed into chunks that hold each distinct word once. For every distin
 for every distinct pair of words, a chunk asks the partition that owns it, and gets an answer of its
 own: a word found in every text costs one entry per chunk, never one per occurrence.
 
-All pairs that begin with one word lie in one partition. There their counts are discounted by
-Good-Turing (from the counts of counts of that partition), and what the discounts free is spread
-over the words never seen behind that one, in proportion to their own probability. The back-off
-weight makes the probabilities of each context sum to one. The scored pairs are a stored table,
-partitioned by first word.
+All pairs that begin with one word lie in one partition, which answers with their counts and with a
+few sums for each first word. Counts are discounted by Good-Turing, from the counts of counts of all
+partitions together, so scores don't depend on how words are dealt out. What the discounts free is
+spread over the words never seen behind a word, in proportion to their own probability. The back-off
+weight makes the probabilities of each context sum to one.
 """
 
 from __future__ import annotations
@@ -128,9 +128,13 @@ def _count_words(parts: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """The share of a count that stays, for counts from 0 to DISCOUNTED; larger ones stay whole."""
-    having = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    """How many pairs occur 0, 1, 2, ... times; the last number is of all that occur more than DISCOUNTED + 1 times."""
+    return np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+
+
+def discounts(having: np.ndarray) -> np.ndarray:
+    """The share of a count that stays, for counts from 0 to DISCOUNTED, by the counts of counts; larger ones stay whole."""
     shares = np.ones(DISCOUNTED + 1)
     rest = (DISCOUNTED + 1) * having[DISCOUNTED + 1] / max(having[1], 1)
     for count in range(1, DISCOUNTED + 1):
@@ -141,25 +145,41 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return shares
 
 
-def pair_probabilities(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Log10 probability of each distinct pair, sorted by first word; ``lower`` is the second word's own.
+def contexts(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context of each distinct pair, sorted by first word, and what the back-off weight of each context needs.
+
+    That is its occurrences and how many of its pairs occur 1 to DISCOUNTED times (one column each), and
+    the sum of ``lower``, the second word's own probability, over the words seen behind it.
+    """
+    context = np.cumsum(np.append(False, first[1:] != first[:-1]))
+    few = [np.bincount(context, counts == count) for count in range(1, DISCOUNTED + 1)]
+    return context, np.stack([np.bincount(context, counts), *few], axis=1).astype(np.int64), np.bincount(context, lower * (counts > 0))
+
+
+def back_off(context: np.ndarray, sums: np.ndarray, seen: np.ndarray, counts: np.ndarray, lower: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Log10 probability of each pair, from what :func:`contexts` gives and the discounts.
 
     A context's total has one more than its counts, so that some probability is always left.
     """
-    shares = discounts(counts)
-    begins = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-    context = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(first))))
-    totals = np.bincount(context, counts)
-    direct = counts * np.where(counts <= DISCOUNTED, shares[np.minimum(counts, DISCOUNTED)], 1.0) / (totals + 1)[context]
-    seen = counts > 0
-    weights = (1 - np.bincount(context, direct)) / (1 - np.bincount(context, lower * seen))
-    return np.log10(np.where(seen, direct, weights[context] * lower))
+    totals = sums[:, 0] + 1
+    freed = sums[:, 1:] @ (np.arange(1, DISCOUNTED + 1) * (1 - shares[1:]))
+    weights = (1 + freed) / totals / (1 - seen)
+    direct = counts * np.where(counts <= DISCOUNTED, shares[np.minimum(counts, DISCOUNTED)], 1.0) / totals[context]
+    return np.log10(np.where(counts > 0, direct, weights[context] * lower))
+
+
+def pair_probabilities(first: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Log10 probability of each distinct pair of a whole corpus, sorted by first word; ``lower`` is the second word's own."""
+    return back_off(*contexts(first, counts, lower), counts, lower, discounts(counts_of_counts(counts)))
+
 
+def _count_pairs(tokens: int, types: int) -> Callable[[pa.Table], pa.Table]:
+    """Answer every chunk with the counts of its pairs and the sums of their contexts; one more row has the counts of counts."""
 
-def _score_pairs(tokens: int, types: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
         cells = table.to_pylist()
-        first = np.concatenate([np.repeat(_unpack(c["firsts"], np.int64), _unpack(c["runs"], np.int32)) for c in cells])
+        runs = [_unpack(c["runs"], np.int32) for c in cells]
+        first = np.concatenate([np.repeat(_unpack(c["firsts"], np.int64), r) for c, r in zip(cells, runs, strict=True)])
         seconds = [_unpack(c["seconds"], np.int64) for c in cells]
         second, edges = np.concatenate(seconds), np.cumsum([0, *map(len, seconds)])
         counts = np.concatenate([_unpack(c["counts"], np.uint32) for c in cells]).astype(np.int64)
@@ -167,12 +187,17 @@ def _score_pairs(tokens: int, types: int) -> Callable[[pa.Table], pa.Table]:
         order = np.lexsort((second, first))
         new = np.append(True, (first[order][1:] != first[order][:-1]) | (second[order][1:] != second[order][:-1]))
         begins = np.flatnonzero(new)
-        scores = pair_probabilities(first[order][begins], np.add.reduceat(counts[order], begins), (known[order][begins] + 1) / (tokens + types + 1))
-        each = np.zeros(len(order), np.float32)
-        each[order] = scores[np.cumsum(new) - 1]
+        totals = np.add.reduceat(counts[order], begins)
+        context, sums, seen = contexts(first[order][begins], totals, (known[order][begins] + 1) / (tokens + types + 1))
+        pair = np.empty(len(order), np.int64)
+        pair[order] = np.cumsum(new) - 1
+        asked = [context[pair[a + np.cumsum(r) - r]] for a, r in zip(edges[:-1], runs, strict=True)]
         return pa.table({
-            "chunk": pa.array([c["chunk"] for c in cells], pa.int64()), "part": pa.array([c["part"] for c in cells], pa.int32()),
-            "answer": pa.array([_pack(each[a:b]) for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
+            "chunk": pa.array([*(c["chunk"] for c in cells), None], pa.int64()), "part": pa.array([*(c["part"] for c in cells), None], pa.int32()),
+            "answer": pa.array([*(_pack(totals[pair[a:b]]) for a, b in zip(edges[:-1], edges[1:], strict=True)), None], pa.binary()),
+            "sums": pa.array([*(_pack(sums[c].T.ravel()) for c in asked), None], pa.binary()),
+            "seen": pa.array([*(_pack(seen[c]) for c in asked), None], pa.binary()),
+            "having": pa.array([*(None for _ in cells), counts_of_counts(totals).tolist()], pa.list_(pa.int64())),
         })
 
     return run
@@ -231,21 +256,30 @@ def score(rows: DataFrame, learns: Column) -> DataFrame:
                         ["part", "chunk", "firsts", "runs", "seconds", "counts", "known"],
                     )
 
-    scored = stored(
+    paired = stored(
         informed.mapInArrow(ask_pairs, "part int, chunk long, firsts binary, runs binary, seconds binary, counts binary, known binary")
-        .groupBy("part").applyInArrow(_score_pairs(tokens, types), "chunk long, part int, answer binary"),
-        "pair-scores",
+        .groupBy("part").applyInArrow(_count_pairs(tokens, types), "chunk long, part int, answer binary, sums binary, seen binary, having array<long>"),
+        "pair-counts",
     )
-    answers = scored.groupBy("chunk").agg(F.collect_list(F.struct("part", "answer")).alias("pairs"))
+    # One short row per partition.
+    having = sum((np.array(r.having) for r in paired.where("chunk IS NULL").select("having").collect()), np.zeros(DISCOUNTED + 3))
+    shares = discounts(having)
+    answers = paired.where("chunk IS NOT NULL").groupBy("chunk").agg(F.collect_list(F.struct("part", "answer", "sums", "seen")).alias("pairs"))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 chunk = _Chunk(batch, row)
                 owners = chunk.vocabulary % np.uint64(parts)
-                known = _gather(batch.column("words")[row].as_py(), owners, np.int64)[chunk.tokens]
-                first, _, _, which = chunk.pairs()
-                scores = _gather(batch.column("pairs")[row].as_py(), owners[first], np.float32)[which].astype(float)
+                words_known = _gather(batch.column("words")[row].as_py(), owners, np.int64)
+                known = words_known[chunk.tokens]
+                first, second, _, which = chunk.pairs()
+                pairs, (firsts, context) = batch.column("pairs")[row].as_py(), np.unique(first, return_inverse=True)
+                sums = np.zeros((len(firsts), DISCOUNTED + 1), np.int64)
+                for answer in pairs:
+                    sums[owners[firsts] == answer["part"]] = _unpack(answer["sums"], np.int64).reshape(DISCOUNTED + 1, -1).T
+                seen, counts = _gather(pairs, owners[firsts], float, "seen"), _gather(pairs, owners[first], np.int64)
+                scores = back_off(context, sums, seen, counts, (words_known[second] + 1) / (tokens + types + 1), shares)[which]
                 text = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
                 size = len(chunk.lengths)
                 base = np.bincount(text, np.log10((known + 1) / (tokens + types + 1)), size)
