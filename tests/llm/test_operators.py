@@ -128,6 +128,27 @@ def test_exact_copies_even_when_digests_collide(documents, rows, tmp_path, diges
         assert (r.keep_id, r.group_size) == (max(by_digest[r.text_sha256]), len(by_digest[r.text_sha256]))
 
 
+def test_dedup_state_takes_late_files(spark, tmp_path):
+    path, state = tmp_path / "in", str(tmp_path / "state")
+    for turn, age in enumerate((0, 40 * 86400)):
+        spark.createDataFrame([(turn, "a")], "doc_id long, text string").write.mode("append").parquet(str(path))
+        for file in path.glob("*.parquet"):
+            if age and file.stat().st_mtime > newest:
+                os.utime(file, (newest - age, newest - age))
+        newest = max(file.stat().st_mtime for file in path.glob("*.parquet"))
+        entries = exact_dedup.fold_into_state(spark, str(path), state).collect()
+    assert [r.rows for r in entries] == [2]
+
+
+def test_special_tokens_in_texts_keep_their_ids(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder = tokenfiles.Encoder(path)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>\n\ny"]
+    ids, edges = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:], strict=True)] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 50256 in ids
+
+
 def test_dedup_state_takes_only_new_files(spark, tmp_path):
     path, state = str(tmp_path / "in"), str(tmp_path / "state")
     for turn, rows in enumerate(([(1, "a"), (2, "b")], [(3, "a")])):

@@ -19,6 +19,22 @@ def test_stages_filter_and_keep_the_columns(spark):
     assert last.count() == docs.count() and last.where("shard IS NULL").count() == 0
 
 
+def test_stages_take_odd_rows_and_clashing_columns(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # Made up: names that the stages might use themselves, null, empty, repeated and very long texts.
+    names = ["place", "placed_id", "leak_id", "leak_version", "quality_score", "held_slot", "shard", "slot", "_id", "size", "version"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(1, None, None), (2, "", "a"), (3, "A clean sentence about rivers and boats. " * 9000, "a"), (None, "Rows may lack a name.", "b"), (5, "Twice.", "b"), (5, "Twice.", "b")]
+    docs = spark.createDataFrame([(*r, *names) for r in rows], schema)
+    for table in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES:
+            after = stage(spark, table, folder)
+            found = after.collect()
+            assert name == "sharding" or after.columns == docs.columns
+            assert len(found) == table.count() or name == "quality"
+            assert all(r["_id"] == "_id" and r["placed_id"] == "placed_id" for r in found)
+
+
 def test_every_shard_follows_the_mixture(spark, tmp_path):
     # Made up: three sources of unequal size, a repeated identifier, and a row without one.
     rows = [(i, "word " * (i % 50 + 1000), "abbcccccc"[i % 9]) for i in range(900)]

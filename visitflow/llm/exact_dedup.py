@@ -63,7 +63,9 @@ def fold_into_state(spark: SparkSession, path: str, state: str, digest: Callable
     ``state`` is a checkpoint folder: calling again after new files arrive reads only those.
     """
     # As a pattern the path may also name a single file, which a stream refuses otherwise.
-    arrivals = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    # Files count whatever their age; Spark would otherwise pass over those a week older than the newest.
+    files = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d")
+    arrivals = files.parquet(f"{path[:-1]}[{path[-1]}]")
     entries = _placed(arrivals, digest).groupBy("digest").agg(
         F.max("place").alias("keeper"), F.count(F.lit(1)).alias("rows")
     )

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.llm.storage import documents
+from visitflow.llm.storage import documents, free_name
 from visitflow.session import scratch_dir
 
 SLOTS = 4096
@@ -114,8 +114,9 @@ def shard(rows: DataFrame, shards: int = 16, slots: int = SLOTS, folder: str | N
 def with_shards(rows: DataFrame, shards: int = 16, slots: int = SLOTS, folder: str | None = None) -> DataFrame:
     """All columns of ``rows`` and the shard of each record; a column already named shard is replaced."""
     table = build_map(with_slots(rows, slots), shards, folder or scratch_dir(rows.sparkSession, "slot-map"))
-    shard_of = F.broadcast(table.selectExpr("virtual_slot AS _slot", "shard"))
-    return rows.drop("shard").join(shard_of, slot_of(F.col("doc_id"), slots) == F.col("_slot"), "left").drop("_slot")
+    held = free_name(rows, "held_slot")
+    shard_of = F.broadcast(table.select(F.col("virtual_slot").alias(held), "shard"))
+    return rows.drop("shard").join(shard_of, slot_of(F.col("doc_id"), slots) == F.col(held), "left").drop(held)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from the table's columns."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table to a new shared folder and read it back.
 
