@@ -56,6 +56,17 @@ def salvage_fields(text: Column) -> Column:
     return F.transform(raw, lambda f: _unquote(f, ""))
 
 
+def plain_fields(text: Column) -> Column:
+    """As :func:`salvage_fields`, but spaces right after a delimiter are skipped."""
+    raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf" *+({_SALVAGE_QUOTED}|(?!\")[^,]*+),"), 1)
+    return F.transform(raw, lambda f: _unquote(f, ""))
+
+
+def quotes(text: Column) -> Column:
+    """Number of double quotes, whatever stands before them."""
+    return F.length(text) - F.length(F.replace(text, F.lit('"')))
+
+
 def tolerant_fields(text: Column) -> Column:
     """Field texts of a record in the tolerant dialect (array, nulls not applied)."""
     raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_TOLERANT_FIELD), 1)

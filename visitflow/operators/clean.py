@@ -14,6 +14,7 @@ from visitflow.functions.dates import clean_date, is_compact_date
 from visitflow.functions.numbers import is_number
 from visitflow.functions.text import clean_text
 from visitflow.operators.profile import for_every_column, text_columns, unpivot_numeric, unpivot_text
+from visitflow.operators.quantiles import exact_quantiles
 
 MAX_CATEGORY_VALUES = 20
 IQR_FACTOR = 3.0
@@ -99,9 +100,7 @@ def count_invalid_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def iqr_bounds(df: DataFrame, columns: list[str], k: float = IQR_FACTOR) -> DataFrame:
     """Exact quartiles and ``[q1 - k*IQR, q3 + k*IQR]`` bounds per numeric column."""
-    long = unpivot_numeric(df, columns)
-    v = F.col("value")
-    q = long.groupBy("column").agg(F.percentile(v, F.lit(0.25)).alias("q1"), F.percentile(v, F.lit(0.75)).alias("q3"))
+    q = exact_quantiles(unpivot_numeric(df, columns), {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select("column", "q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
 

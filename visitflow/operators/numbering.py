@@ -1,11 +1,4 @@
-"""Positions and running sums that do not depend on how the data is split.
-
-A running sum over a whole file (or table) would need one task to see every row. Here
-rows are cut into blocks of consecutive positions: each block is summed in parallel, a
-small table of block sums gets its running offsets, and each row adds its offset to a
-running sum inside its block. No task ever holds more than one block of rows plus the
-block table, however large one file is.
-"""
+"""Row numbers that do not depend on how the data is split, without one task that sees every row."""
 
 from __future__ import annotations
 
@@ -14,43 +7,6 @@ from pyspark.sql import functions as F
 
 from visitflow.session import stored
 
-BLOCK_ROWS = 4096
-
-
-def running_aggregates(
-    df: DataFrame, group: list[str], order: str, sums: dict[str, object] | None = None,
-    maxes: dict[str, object] | None = None, inclusive: bool = True, block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add running sums and running maxima (nulls ignored) within ``group`` in ascending
-    integer ``order``: for each ``out: column`` of ``sums`` and ``maxes``.
-
-    Both aggregates are associative, so each block of ``block_rows`` consecutive
-    positions is summarised in parallel, a small table of block summaries gets its
-    running offsets, and rows combine their block's offset with a running aggregate
-    inside the block. ``inclusive`` counts the current row; otherwise only earlier rows.
-    """
-    sums, maxes = sums or {}, maxes or {}
-    blk = "__block"
-    b = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)).cast("bigint"))
-    per_block = b.groupBy(*group, blk).agg(
-        *[F.sum(c).alias(f"__bs_{o}") for o, c in sums.items()], *[F.max(c).alias(f"__bm_{o}") for o, c in maxes.items()]
-    )
-    before = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        *group, blk,
-        *[F.coalesce(F.sum(f"__bs_{o}").over(before), F.lit(0)).alias(f"__os_{o}") for o in sums],
-        *[F.max(f"__bm_{o}").over(before).alias(f"__om_{o}") for o in maxes],
-    )
-    joined = b.join(offsets, on=[*group, blk], how="inner")
-    frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*group, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
-    out = joined
-    for o, c in sums.items():
-        out = out.withColumn(o, F.col(f"__os_{o}") + F.coalesce(F.sum(c).over(within), F.lit(0)))
-    for o, c in maxes.items():
-        out = out.withColumn(o, F.greatest(F.col(f"__om_{o}"), F.max(c).over(within)))
-    return out.drop(blk, *[f"__os_{o}" for o in sums], *[f"__om_{o}" for o in maxes])
-
 
 def numbered(df: DataFrame, order: list, out: str) -> DataFrame:
     """Number rows 1..n in the given order.

@@ -1,9 +1,9 @@
 """Summaries of hits per visit and of table columns.
 
-Exact quartiles use Spark's ``percentile`` aggregate (linear interpolation between
+Quartiles of hit counts use Spark's ``percentile`` aggregate (linear interpolation between
 order statistics, position ``p*(n-1)``), which combines partial buffers of distinct
-values: cheap for hit counts, costlier for continuous columns, where the ``approx_``
-variants use ``percentile_approx`` instead. Many-column profiles unpivot once and group
+values: few for hit counts. Other columns may have as many values as rows, so their
+quantiles come from :mod:`visitflow.operators.quantiles`. Many-column profiles unpivot once and group
 by column name, so the work is one shuffle whatever the width of the table.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitflow.operators.quantiles import exact_quantiles
+
 DEFAULT_THRESHOLD = 250
 
 DISTRIBUTION_COLUMNS = ["visits", "min_hits", "q1", "median", "mean", "q3", "max_hits", "stddev", "outliers"]
@@ -116,6 +118,8 @@ def numeric_columns(df: DataFrame, include_boolean: bool = False) -> list[str]:
 
 def unpivot_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, value double)`` rows, one per cell of the given columns."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, value double")
     items = [F.struct(F.lit(c).alias("column"), _numeric_value(df, c).alias("value")) for c in columns]
     return df.select(F.explode(F.array(*items)).alias("x")).select("x.column", "x.value")
 
@@ -137,9 +141,9 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, approx: boo
     cols = columns if columns is not None else numeric_columns(df, include_boolean=True)
     long = unpivot_numeric(df, cols)
     v = F.col("value")
-    median = F.percentile_approx(v, 0.5, 10000).cast("double") if approx else F.median(v).cast("double")
     has_values = F.count(v) > 0
     zero = F.lit(0.0)
+    median = F.percentile_approx(v, 0.5, 10000).cast("double") if approx else F.lit(None).cast("double")
     stats = long.groupBy("column").agg(
         F.when(has_values, F.avg(v)).otherwise(zero).alias("mean"),
         F.when(has_values, median).otherwise(zero).alias("median"),
@@ -149,6 +153,9 @@ def profile_numeric(df: DataFrame, columns: list[str] | None = None, approx: boo
         F.count_if(v.isNull()).cast("bigint").alias("nulls"),
         F.count_if(v == 0).cast("bigint").alias("zeros"),
     )
+    if not approx:
+        exact = exact_quantiles(long, {"exact": 0.5})
+        stats = stats.join(exact, "column", "left").withColumn("median", F.coalesce("exact", "median")).drop("exact")
     return for_every_column(stats, cols)
 
 
@@ -158,6 +165,8 @@ def text_columns(df: DataFrame) -> list[str]:
 
 def unpivot_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, value string)`` rows, one per cell of the given columns."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, value string")
     items = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
     return df.select(F.explode(F.array(*items)).alias("x")).select("x.column", "x.value")
 

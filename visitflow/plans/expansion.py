@@ -180,10 +180,10 @@ def top_hit_outliers(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, k: int =
 def expand_summary(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, index_base: int = 1) -> DataFrame:
     """Rows processed and routed, maximum hits, and copied / generated column counts."""
     copied = len([c for c in df.columns if c not in FL.JSON_COLUMNS])
-    return _summary(stored(expanded(df, index_base).select("hits_count", "pairs.name"), "expanded"), copied, threshold)
+    return summary_of(stored(expanded(df, index_base).select("hits_count", "pairs.name"), "expanded"), copied, threshold)
 
 
-def _summary(rows: DataFrame, copied: int, threshold: int) -> DataFrame:
+def summary_of(rows: DataFrame, copied: int, threshold: int) -> DataFrame:
     """The run summary of rows with ``hits_count`` and ``name``, the generated names of each."""
     flag = outlier_flag("hits_count", threshold)
     counts = rows.agg(
@@ -266,29 +266,6 @@ def dedupe_deliveries(df: DataFrame) -> DataFrame:
     )
 
 
-CURRENT_COLUMNS = [
-    "visit_id", "visitor_id", "visit_start_time", "visit_date", "channel", "revenue", "hits",
-    "export_file", "export_row", "exported_at",
-]
-
-
-def load_current_visits(df: DataFrame) -> DataFrame:
-    """One row per visit id: the latest export wins (greatest exported_at, then
-    export_file, then export_row); ``versions`` counts the distinct positions carrying it.
-
-    Both aggregates combine map-side: positions collapse first, then visits.
-    """
-    cols = [c for c in CURRENT_COLUMNS if c in df.columns]
-    row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct("exported_at", "export_file", "export_row")
-    positions = df.groupBy("visit_id", *ROW_KEYS).agg(F.max_by(row, order).alias("r"))
-    visits = positions.groupBy("visit_id").agg(
-        F.max_by(F.col("r"), F.struct("r.exported_at", "r.export_file", "r.export_row")).alias("w"),
-        F.count(F.lit(1)).cast("bigint").alias("versions"),
-    )
-    return visits.select(*[F.col(f"w.{c}").alias(c) for c in cols], "versions")
-
-
 def numbered_rows(df: DataFrame) -> DataFrame:
     """``row_number`` 1..n in (export_file, export_row) order, independent of splits."""
     return number_rows(df.select(*ROW_KEYS, "visit_id")).select("row_number", *ROW_KEYS, "visit_id")
@@ -345,7 +322,7 @@ def _run_expansion(df: DataFrame, out_dir: str, threshold: int, index_base: int,
             "hits_distribution": hits_distribution(routed, "hits_count", threshold),
             "hits_boxplot": boxplot_stats(routed, "hits_count"),
             "top_outliers": top_outliers(routed.drop("pairs"), "hits_count", threshold, list(keys)),
-            "summary": _summary(rows.select("hits_count", F.col("pairs.name").alias("name")), len(copied), threshold),
+            "summary": summary_of(rows.select("hits_count", F.col("pairs.name").alias("name")), len(copied), threshold),
         },
         os.path.join(out_dir, "reports"),
     )

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.plans import dashboards
+from visitflow.plans import current_visits, dashboards
 from visitflow.plans import expansion as X
 from visitflow.session import configure, scratch_dir
 
@@ -131,7 +131,8 @@ def dedupe_deliveries(spark, tables_dir):
 
 
 def load_current_visits(spark, tables_dir):
-    return X.load_current_visits(_visits(spark, tables_dir))
+    """Load all exports into a new table of current visits."""
+    return current_visits.load_current_visits(_visits(spark, tables_dir), scratch_dir(spark, "current-visits"))
 
 
 def number_rows(spark, tables_dir):

@@ -14,12 +14,14 @@ Both keep every column as text, so nothing is lost to type inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitflow.functions import csvfields as CF
 from visitflow.functions.text import WHITESPACE_CLASS
-from visitflow.operators.numbering import BLOCK_ROWS, running_aggregates
+from visitflow.operators.records import BLOCK_LINES, record_lines
 from visitflow.session import stored
 
 UTF8 = "UTF-8"
@@ -121,56 +123,31 @@ def decoded_lines(lines: DataFrame, encodings: DataFrame | None = None) -> DataF
     return joined.select("file_name", "line_no", _strip_line(text, F.col("line_no")).alias("text"))
 
 
-def assemble_records(decoded: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def quotes_with_escapes(text: Column) -> tuple[Column, Column]:
+    """Whether a quoted field is open after a line, if none or if one was open before it. A backslash escapes a quote."""
+    return text.rlike(CF.OPENS_FROM_START), ~text.rlike(CF.CLOSES_FROM_QUOTED) | text.rlike(CF.OPEN_AFTER_CLOSE)
+
+
+def assemble_records(decoded: DataFrame, left_open: Callable[[Column], tuple[Column, Column]] = quotes_with_escapes, block_rows: int = BLOCK_LINES) -> DataFrame:
     """Group physical data lines into records: ``file_name, record, first_line, text``.
 
-    A line continues the previous record when that record left a quoted field open.
-    Each line's effect on that state depends only on its own text (it may leave a
-    record open or closed whether it starts at a record start or inside quotes), so the
-    state at each line is a running combination over earlier lines: the last line that
-    fixes the state, plus how many lines since then flip it. Both are prefix aggregates
-    (a sum and a maximum by line number), computed block by block, so no task ever holds
-    more than one block of a file's lines however large the file is.
+    A line continues the previous record when that record left a quoted field open. Only flags are
+    followed through the file (see :mod:`visitflow.operators.records`); the text joins back once.
     """
-    t = F.col("text")
-    blank = t == ""
-    ends_open_from_start = ~blank & t.rlike(CF.OPENS_FROM_START)
-    ends_open_from_quoted = ~t.rlike(CF.CLOSES_FROM_QUOTED) | t.rlike(CF.OPEN_AFTER_CLOSE)
     body = decoded.where(F.col("line_no") > 1)
-    data = body.select(
-        "file_name", "line_no", blank.alias("blank"),
-        ends_open_from_start.alias("s_open"), ends_open_from_quoted.alias("q_open"),
-    )
-    fixed = F.col("s_open") == F.col("q_open")
-    flips = (F.col("s_open") & ~F.col("q_open")).cast("int")
-    flagged = data.withColumn("flip", flips)
-    with_flips = running_aggregates(flagged, ["file_name"], "line_no", sums={"flips_incl": "flip"}, block_rows=block_rows)
-    fix_mark = F.when(fixed, F.struct(F.col("line_no"), F.col("s_open").cast("int").alias("fix"), F.col("flips_incl")))
-    scanned = running_aggregates(
-        with_flips.withColumn("fix_mark", fix_mark), ["file_name"], "line_no",
-        sums={"flips_before": "flip"}, maxes={"last_fix": "fix_mark"}, inclusive=False, block_rows=block_rows,
-    )
-    last_fix = F.col("last_fix")
-    state = (F.coalesce(last_fix["fix"], F.lit(0)) + F.col("flips_before") - F.coalesce(last_fix["flips_incl"], F.lit(0))) % 2
-    s = scanned.withColumn("open_before", state == 1)
-    s = s.withColumn("starts", ~F.col("open_before") & ~F.col("blank"))
-    s = running_aggregates(s, ["file_name"], "line_no", sums={"record": F.col("starts").cast("int")}, block_rows=block_rows).withColumn(
-        "record", F.col("record").cast("bigint")
-    )
-    member = F.col("starts") | F.col("open_before")
-    # The scans carry only flags; the line text joins back once, for member lines.
-    s = s.where(member).select("file_name", "line_no", "starts", "s_open", "record").join(
-        body.select("file_name", "line_no", "text"), ["file_name", "line_no"]
-    )
-    single = s.where(F.col("starts") & ~F.col("s_open"))
-    multi = s.where(~(F.col("starts") & ~F.col("s_open")))
-    joined = multi.groupBy("file_name", "record").agg(
+    blank = F.col("text") == ""
+    from_closed, from_open = left_open(F.col("text"))
+    flags = body.select("file_name", "line_no", blank.alias("blank"), (~blank & from_closed).alias("from_closed"), from_open.alias("from_open"))
+    placed = record_lines(flags, block_rows).join(body.select("file_name", "line_no", "text"), ["file_name", "line_no"])
+    alone = F.col("starts") & ~F.col("from_closed")
+    single = placed.where(alone).select("file_name", "record", F.col("line_no").alias("first_line"), "text")
+    joined = placed.where(~alone).groupBy("file_name", "record").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")
     ).select(
         "file_name", "record", F.col("parts")[0]["line_no"].alias("first_line"),
         F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
     )
-    return single.select("file_name", "record", F.col("line_no").alias("first_line"), "text").unionByName(joined)
+    return single.unionByName(joined)
 
 
 def parse_tolerant(records: DataFrame, names: list[str]):
