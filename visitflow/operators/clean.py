@@ -153,13 +153,14 @@ def distinct_counts(
 
 
 def category_columns(df: DataFrame, columns: list[str], max_distinct: int = MAX_CATEGORY_VALUES) -> DataFrame:
-    """``(column, distinct_values, normalized)``: exact distinct non-null counts for the
-    candidate columns, ``normalized`` when fewer than ``max_distinct``. Columns whose
-    estimate is far above the limit report the estimate (they are not categories)."""
+    """``(column, distinct_values, approx_distinct, normalized)``: exact distinct non-null counts
+    for the candidate columns, ``normalized`` when fewer than ``max_distinct``. Columns whose
+    estimate is far above the limit aren't counted exactly: ``distinct_values`` is null there."""
     counts = distinct_counts(df, columns, exact_below=2 * max_distinct)
     return counts.select(
         "column",
-        F.col("approx_distinct").alias("distinct_values"),
+        F.col("exact").alias("distinct_values"),
+        "approx_distinct",
         (F.col("approx_distinct") < max_distinct).alias("normalized"),
     )
 
