@@ -126,6 +126,22 @@ def iqr_outliers(df: DataFrame, columns: list[str], k: float = IQR_FACTOR) -> Da
     )
 
 
+def unusual_values(df: DataFrame, columns: list[str], by: str, keep: list[str], k: float = IQR_FACTOR) -> DataFrame:
+    """Every value strictly outside the bounds of its own group: ``keep``, ``by``, column, value, lower, upper.
+
+    ``by`` names the column of the groups; rows where it is null are one of them. Nulls and NaN are
+    neither counted nor listed. Rows are never removed, and copies of a row are listed each.
+    """
+    cells = [F.struct(F.lit(c).alias("column"), F.nanvl(_q(c).cast("double"), F.lit(None).cast("double")).alias("value")) for c in columns]
+    long = df.select(*keep, by, F.inline(F.array(*cells))).where("value IS NOT NULL")
+    group = F.struct(F.col(by).alias("part_of"), "column")
+    q = exact_quantiles(long.select(group.alias("column"), "value"), {"q1": 0.25, "q3": 0.75})
+    iqr = F.col("q3") - F.col("q1")
+    bounds = q.select(F.col("column").alias("group"), (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
+    judged = long.withColumn("group", group).join(bounds, "group")
+    return judged.where("value < lower OR value > upper").select(*keep, by, "column", "value", "lower", "upper")
+
+
 def distinct_counts(
     df: DataFrame, columns: list[str], exact_below: int = 2 * MAX_CATEGORY_VALUES, rsd: float = 0.05
 ) -> DataFrame:

@@ -17,6 +17,7 @@ def exact_quantiles(long: DataFrame, fractions: dict[str, float]) -> DataFrame:
     """One row per ``column`` of ``long`` (column, value) that has values, with a quantile for each name.
 
     Quantiles lie between two neighbours in proportion, as ``percentile`` does it. Nulls are ignored.
+    ``column`` may also be a struct, such as a group and a column's name, for quantiles per group.
     """
     counts = long.where("value IS NOT NULL").groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     placed = stored(counts.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()), "value-counts")

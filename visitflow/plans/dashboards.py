@@ -34,6 +34,11 @@ def current_visits(df: DataFrame, columns: list[str]) -> DataFrame:
     return rows.join(latest, "visit_id").where("place = latest").drop("place", "latest").dropDuplicates(["visit_id"])
 
 
+def utc_day(seconds: Column) -> Column:
+    """The date in UTC of a time in seconds since 1970."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / _DAY).cast("int"))
+
+
 def _whole_number(v: Column) -> Column:
     """A variant that is a whole number, written as text or number; null for anything else."""
     return let(value_text(v), lambda t: F.when(is_bigint_text(t), t.try_cast("bigint")))
@@ -73,7 +78,7 @@ def daily_kpis(df: DataFrame) -> DataFrame:
     """Visits, visitors, page views, transactions and revenue per day (UTC), channel and country."""
     parsed = parse_visit_cells(current_visits(df, ["visit_start_time", "visitor_id", "channel", "revenue", "geo", "hits"]), ["geo", "hits"], as_written=False)
     visits = parsed.select(
-        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("visit_start_time") / _DAY).cast("int")).alias("day"),
+        utc_day(F.col("visit_start_time")).alias("day"),
         normalize_label(F.col("channel")).alias("channel"), clean_text(value_text(as_object(F.col("geo_v"))["country"])).alias("country"),
         "visitor_id", F.nanvl("revenue", F.lit(None).cast("double")).alias("revenue"), F.inline(F.array(F.struct(_types(F.col("hits_v")).alias("types")))),
     )

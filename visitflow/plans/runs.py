@@ -13,11 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.plans import current_visits, dashboards
+from visitflow.plans import current_visits, dashboards, journeys, star
 from visitflow.plans import expansion as X
 from visitflow.session import configure, scratch_dir
 
 
+# Numeric columns of flat_visits in which outliers are looked for.
+MEASURES = ["update_count", "revenue", "session_seconds", "hits_count"]
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
@@ -186,8 +190,16 @@ def count_invalid_numbers(spark, tables_dir):
 def iqr_outlier_counts(spark, tables_dir):
     from visitflow.operators.clean import iqr_outliers
 
-    df = _flat(spark, tables_dir)
-    return iqr_outliers(df, ["update_count", "revenue", "session_seconds", "hits_count"])
+    return iqr_outliers(_flat(spark, tables_dir), MEASURES)
+
+
+def flag_unusual_visits(spark, tables_dir):
+    """Values far outside what is normal for their own channel."""
+    from visitflow.functions.text import normalize_label
+    from visitflow.operators.clean import unusual_values
+
+    visits = _flat(spark, tables_dir).withColumn("channel", normalize_label(F.col("channel")))
+    return unusual_values(visits, MEASURES, "channel", ["visit_id"])
 
 
 def normalize_categories(spark, tables_dir):
@@ -441,6 +453,23 @@ def visit_change_feed(spark, tables_dir):
     return dashboards.change_feed(_visits(spark, tables_dir))
 
 
+def visitor_retention(spark, tables_dir):
+    return journeys.visitor_retention(_visits(spark, tables_dir))
+
+
+def shopping_funnel(spark, tables_dir):
+    return journeys.shopping_funnel(_visits(spark, tables_dir))
+
+
+def credit_sales_to_channels(spark, tables_dir):
+    return journeys.credit_sales(_visits(spark, tables_dir))
+
+
+def build_dashboard_model(spark, tables_dir):
+    """Facts and dimensions of all current visits, written as tables and joined."""
+    return star.load_model(_visits(spark, tables_dir), scratch_dir(spark, "dashboard-model"))
+
+
 def expand_app_sessions(spark, tables_dir):
     """Filled cells of the wide session tables; their JSON columns are found in the data."""
     sessions = table(spark, tables_dir, "app_sessions")
