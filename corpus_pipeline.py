@@ -38,10 +38,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of the benchmark. Rows that share an identifier are looked at one by one."""
+    """Documents without passages of the benchmark. Rows that share an identifier are looked at one by one.
+
+    Benchmark items of fewer than eight words remove nothing: clean documents hold them by chance.
+    """
     benchmark = spark.read.parquet(os.path.join(folder, "benchmark.parquet"))
     leak, version = free_name(docs, "leak_id"), free_name(docs, "leak_version")
-    leaks = decontaminate.find_overlaps(docs, benchmark).select(F.col("doc_id").alias(leak), F.col("version").alias(version)).distinct()
+    leaks = decontaminate.find_overlaps(docs, benchmark, phrases=False).select(F.col("doc_id").alias(leak), F.col("version").alias(version)).distinct()
     same = F.col("doc_id").eqNullSafe(F.col(leak)) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(version))
     return docs.join(leaks, same, "left_anti")
 

@@ -172,8 +172,7 @@ def test_benchmark_passage_with_replaced_words(spark, documents, nothing):
 @pytest.mark.parametrize(("window", "equal"), [(10, 0.8), (12, 0.75)])
 def test_benchmark_passage_wherever_words_are_replaced(spark, window, equal):
     # Made up: no word occurs twice. Every item is altered in every way that still counts.
-    short = " ".join(f"s{k}" for k in range(7))
-    items, rows = [(1, short)], [(0, short)]
+    items, rows = [], [(0, "s0 s1 s2 s3 s4 s5 s6")]
     for length in range(8, window + 1):
         item = [f"i{length}w{k}" for k in range(length)]
         items.append((length, " ".join(item)))
@@ -185,6 +184,17 @@ def test_benchmark_passage_wherever_words_are_replaced(spark, window, equal):
     assert sorted(r.doc_id for r in found) == list(range(1, len(rows)))
 
 
+def test_short_benchmark_items_are_found_unchanged(spark):
+    # Made up: items of one to seven words, whole, altered, cut off and repeated.
+    items = [(n, " ".join(f"I{n}w{k}" for k in range(n))) for n in range(1, 8)] + [(8, ""), (9, None)]
+    rows = [(n, f"before {text} behind {text.lower()}") for n, text in items[:7]]
+    rows += [(10 + n, text.rsplit(" ", 1)[0] + " other") for n, text in items[1:7]] + [(20, ""), (21, None), (22, "i3w0 i3w1"), (23, "i3w2")]
+    table, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.find_overlaps(table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word, r.equal_words) for r in found) == [(n, n, 1, 2 * n + 1, n) for n in range(1, 8)]
+    assert decontaminate.find_overlaps(table, benchmark, phrases=False).count() == 0
+
+
 def test_mixture_keeps_every_source_within_one_block(spark, documents, nothing):
     parts = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1)], "source string, parts int")
     plan = mixing.timetable(parts).orderBy("slot").collect()

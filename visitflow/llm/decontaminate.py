@@ -46,11 +46,11 @@ def seeds(hashes: np.ndarray, edges: np.ndarray, masks: tuple[str, ...] = MASKS)
     """Hashes of all masked places of all texts, and the word each begins at; none crosses a text's edge."""
     found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     room = np.repeat(edges[1:], np.diff(edges))
-    for number, mask in enumerate(masks):
+    for mask in masks:
         count = len(hashes) - len(mask) + 1
         if count <= 0:
             continue
-        value = np.full(count, number + 1, np.uint64)
+        value = np.full(count, int(mask, 2), np.uint64)
         for place, mark in enumerate(mask):
             if mark == "1":
                 value = mix(value + hashes[place : place + count])
@@ -84,18 +84,23 @@ def _passes(bits: np.ndarray, found: np.ndarray) -> np.ndarray:
     return ok
 
 
-def _item_seeds(masks: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _item_seeds(masks: tuple[str, ...], phrases: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Seeds of every item. One of fewer than eight words has a single seed, all its words: ``phrase`` is their number."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, edges, _ = words(*flat(part.column("text")))
-            found, places = seeds(hashes, edges, masks)
-            row = np.searchsorted(edges, places, "right") - 1
-            enough = np.diff(edges)[row] >= LEAST_WORDS
-            found, places, row = found[enough], places[enough], row[enough]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("item_id").take(pa.array(row)), pa.array(found.view(np.int64)), pa.array((places - edges[row]).astype(np.int32))],
-                ["item_id", "seed", "item_word"],
-            )
+            length = np.diff(edges)
+            for phrase in range(LEAST_WORDS if phrases else 1):
+                found, places = seeds(hashes, edges, ("1" * phrase,) if phrase else masks)
+                row = np.searchsorted(edges, places, "right") - 1
+                wanted = length[row] == phrase if phrase else length[row] >= LEAST_WORDS
+                found, places, row = found[wanted], places[wanted], row[wanted]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_id").take(pa.array(row)), pa.array(found.view(np.int64)), pa.array((places - edges[row]).astype(np.int32)),
+                     pa.array(np.full(len(row), phrase, np.int32))],
+                    ["item_id", "seed", "item_word", "phrase"],
+                )
 
     return run
 
@@ -126,23 +131,26 @@ def _overlap(document: np.ndarray, item: np.ndarray, shift: int, window: int, eq
     return first + int(hit[0]), first + int(hit[-1]), len(hit)
 
 
-def find_overlaps(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, equal: float = EQUAL) -> DataFrame:
+def find_overlaps(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, equal: float = EQUAL, phrases: bool = True) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage: doc_id, item_id, version, first_word, last_word, equal_words.
 
     A passage is any ``window`` words side by side (all words of a shorter item) of which at least
-    the share ``equal`` agree. Letters A-Z match in either case. Items of fewer than eight words
-    say too little and are never reported; nor are null or empty texts. ``version`` is a hash of the
+    the share ``equal`` agree. Letters A-Z match in either case. Items of fewer than eight words are
+    found where all their words stand side by side unchanged, or not at all without ``phrases``, since
+    so few words also turn up by chance. Null and empty texts are never reported. ``version`` is a hash of the
     document's text, which tells apart rows that share an identifier. Other columns are ignored.
     """
     masks = masks_for(window, equal)
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    item_seeds = stored(items.mapInArrow(_item_seeds(masks), "item_id long, seed long, item_word int"), "benchmark-seeds")
+    item_seeds = stored(items.mapInArrow(_item_seeds(masks, phrases), "item_id long, seed long, item_word int, phrase int"), "benchmark-seeds")
+    lengths = [r.phrase for r in item_seeds.where("phrase > 0").select("phrase").distinct().collect()]
+    looked_for = tuple(dict.fromkeys([*masks, *("1" * n for n in sorted(lengths))]))
     shared = rows.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, edges, _ = words(*flat(part.column("text")))
-            found, places = seeds(hashes, edges, masks)
+            found, places = seeds(hashes, edges, looked_for)
             passed = _passes(shared.value, found)
             found, places = found[passed], places[passed]
             row = np.searchsorted(edges, places, "right") - 1
@@ -173,16 +181,19 @@ def find_overlaps(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, e
 
     texts = rows.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     hit = stored(texts.mapInArrow(hits, "doc_id long, version long, doc_words binary, seeds array<long>, places array<int>"), "seed-hits")
-    aligned = (
+    met = (
         hit.select("doc_id", "version", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
         .selectExpr("doc_id", "version", "hit.seeds AS seed", "hit.places AS place").join(item_seeds, "seed")
-        .selectExpr("doc_id", "version", "item_id", "place - item_word AS shift").distinct()
     )
+    aligned = met.where("phrase = 0").selectExpr("doc_id", "version", "item_id", "place - item_word AS shift").distinct()
     same = aligned["version"].eqNullSafe(hit["version"]) & aligned["doc_id"].eqNullSafe(hit["doc_id"])
     pairs = aligned.join(hit.select("doc_id", "version", "doc_words"), same).select(aligned["*"], "doc_words")
     compared = pairs.join(items.mapInArrow(_item_words, "item_id long, item_words binary"), "item_id").select(
         "doc_id", "version", "item_id", "shift", "doc_words", "item_words"
     ).mapInArrow(verify, "doc_id long, version long, item_id long, first_word long, last_word long, equal_words long")
+    if lengths:
+        whole = met.where("phrase > 0").selectExpr("doc_id", "version", "item_id", "CAST(place AS LONG)", "CAST(place + phrase - 1 AS LONG)", "CAST(phrase AS LONG)")
+        compared = compared.union(whole)
     return compared.groupBy("doc_id", "item_id", "version").agg(
         F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("equal_words").alias("equal_words")
     )
