@@ -1,6 +1,7 @@
 """Hand-worked JSON and Python-literal cells."""
 
 import ast
+import json
 
 from pyspark.sql import functions as F
 
@@ -33,3 +34,16 @@ def test_python_escapes_are_decoded(spark):
 def test_what_is_no_value_does_not_parse(spark):
     found, _ = _pairs(spark, ['{"a": NaN}', '{"a": 1.5.2}', '{"a": 01.5}', '{"a": 1.5} x', '{"a": 1.5'])
     assert found == [None] * 5
+
+
+def test_python_numbers(spark):
+    # Made-up literals: numbers that JSON writes otherwise and numbers as keys.
+    cells = [
+        "{'a': .5, 'b': 5., 'c': -.25, 'd': [1., .5], 'e': 1.e3}", "{1: 'x', 2.5: None, 'a': {-3 : 4}}",
+        "{'a': '.5, 5., 1: \\x41', 'b': True}",
+    ]
+    found, whole = _pairs(spark, cells)
+    assert found[0] == {"a": "0.5", "b": "5.0", "c": "-0.25", "d": "[1.0,0.5]", "e": "1.0e3"}
+    for cell, text in zip(cells, whole, strict=True):
+        assert json.loads(text) == json.loads(json.dumps(ast.literal_eval(cell)))
+    assert _pairs(spark, [r"{'a': '\N{EM DASH}'}", "{'a': 5..}", "{'a': .}", "{'a': 1.2.}"])[0] == [None] * 4

@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from visitflow.functions.bind import let
 
-# Strings of either quoting style, or a bare Python constant outside any string.
-STRING_OR_CONSTANT = r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')|\b(True|False|None)\b"""
+# Strings of either quoting style, or outside any string: a bare Python constant, a number that is a key,
+# the place before a number without a whole part (``.5``), or that after one without a fraction (``5.``).
+STRING_OR_PYTHON = (
+    r"""(?s)("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')|\b(True|False|None)\b"""
+    r"""|(?<![\w.+-])(-?[0-9]++(?:\.[0-9]++)?)(?=\s*+:)|(?<![\w.])(?=\.[0-9])|(?<=[0-9]\.)(?![0-9])"""
+)
 
 # One escape inside a string; matching them from left to right keeps ``\\a`` (a backslash and an a) apart.
 ESCAPE = r"(?s)\\(?:x[0-9a-fA-F]{2}|U[0-9a-fA-F]{8}|[0-7]{1,3}|.)"
@@ -81,14 +85,19 @@ def _numbers_as_text(text: Column) -> Column:
 def literal_to_json(text: Column) -> Column:
     """Rewrite Python-literal text so the JSON reader accepts it.
 
-    The bare constants True, False and None outside strings become JSON literals, and
-    escapes that only Python has (``\\xNN``, ``\\a``, ``\\0``, ``\\UNNNNNNNN``) their JSON form.
+    The bare constants True, False and None outside strings become JSON literals, ``.5`` and ``5.``
+    get the digit that JSON wants, numbers that are keys get quotes, and escapes that only Python has
+    (``\\xNN``, ``\\a``, ``\\0``, ``\\UNNNNNNNN``) become their JSON form. Characters by name (``\\N{DASH}``) aren't read.
     Each string is matched whole first, so words inside strings and keys are never touched.
     Quoting is left alone because the reader accepts single-quoted strings.
     """
-    marked = F.regexp_replace(text, STRING_OR_CONSTANT, "$1" + _MARK + "$2")
-    for word, literal in (("True", "true"), ("False", "false"), ("None", "null")):
-        marked = F.replace(marked, F.lit(_MARK + word), F.lit(literal))
+    marked = F.regexp_replace(text, STRING_OR_PYTHON, "$1" + _MARK + "$2" + _OPEN + "$3" + _CLOSE)
+    changes = {
+        _OPEN + _CLOSE: "", _OPEN: '"', _CLOSE: '"', _MARK + "True": "true", _MARK + "False": "false", _MARK + "None": "null",
+        _MARK + ".": "0.", "." + _MARK: ".0",
+    }
+    for found, changed in changes.items():
+        marked = F.replace(marked, F.lit(found), F.lit(changed))
     return let(F.replace(marked, F.lit(_MARK), F.lit("")), _with_json_escapes)
 
 
@@ -124,7 +133,8 @@ def parse_cell(text: Column, as_written: bool = True) -> Column:
     """
 
     def read(t: Column) -> Column:
-        return _read_one_value(t, _read_one_value(literal_to_json(t)))
+        changed = literal_to_json(t)
+        return _read_one_value(t, _read_one_value(let(changed, _numbers_as_text) if as_written else changed))
 
     return let(_numbers_as_text(text), read) if as_written else read(text)
 
