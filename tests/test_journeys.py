@@ -5,13 +5,14 @@ import json
 import math
 import os
 from collections import Counter, defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visitflow.plans import journeys, runs, star
+from visitflow.plans import combined, journeys, runs, star
+from visitflow.sources.exports import read_tolerant
 
 
 def _parse(cell):
@@ -158,3 +159,37 @@ def test_model(spark, folder, visits, tmp_path):
         assert all(keys.get(tuple(r[c] for c in names), r[f"{name}_key"]) == r[f"{name}_key"] for r in half)
         table = star.read_dimension(spark, str(tmp_path), name)
         assert table.count() == table.select(*names).distinct().count() == table.select(f"{name}_key").distinct().count()
+
+
+def _date(text):
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def _seen(visits, system, key, seconds, channel, place, view):
+    """Expected rows of visits that carry their hits."""
+    for row in visits:
+        hits, where = _parse(row["hits"]), _parse(row[place])
+        count = sum(isinstance(h, dict) and h.get("type") == view for h in hits) if isinstance(hits, list) else None
+        country = _clean(where.get("country")) if isinstance(where, dict) else None
+        yield system, str(row[key]), None if row[seconds] is None else _day(row[seconds]), _label(row[channel]) if channel else None, country, count
+
+
+def test_combined_sources(spark, folder, visits, tmp_path):
+    exports, lines, sessions = (runs.table(spark, folder, name) for name in ("visit_exports", "export_lines", "app_sessions"))
+    combined.combine_visits(exports, lines, sessions, str(tmp_path))
+    got = Counter(tuple(r) for r in combined.combine_visits(exports, lines, sessions, str(tmp_path)).collect())
+    expected = Counter(_seen(visits, "web", "visit_id", "visit_start_time", "channel", "geo", "PAGE"))
+    expected.update(_seen(sessions.collect(), "app", "session_id", "started_at", None, "place", "SCREEN"))
+    kept, rejects = read_tolerant(lines)
+    legacy = [r for r in kept.collect() if r["visit_id"] != "visit_id"]
+    assert Counter(r for r in got.elements() if r[0] != "legacy") == expected
+    found = [r for r in got.elements() if r[0] == "legacy"]
+    views = [(r["visit_id"], _label(r["channel"]), int(p) if (p := (r["pageviews"] or "").strip()).isascii() and p.isdigit() else None) for r in legacy]
+    assert Counter((r[1], r[3], r[5]) for r in found) == Counter(views)
+    iso = {(r["visit_id"], _date(r["fecha_visita"][:10])) for r in legacy if r["fecha_visita"] and r["fecha_visita"][:5] in ("2026-", "2025-")}
+    assert iso and iso <= {(r[1], r[2]) for r in found}
+    written = spark.read.parquet(str(tmp_path / "rejects"))
+    assert written.count() == rejects.count() and {"file_name", "record", "raw", "reason"} <= set(written.columns)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitflow.plans import current_visits, dashboards, journeys, star
+from visitflow.plans import combined, current_visits, dashboards, journeys, star
 from visitflow.plans import expansion as X
 from visitflow.session import configure, scratch_dir
 
@@ -470,6 +470,12 @@ def build_dashboard_model(spark, tables_dir):
     return star.load_model(_visits(spark, tables_dir), scratch_dir(spark, "dashboard-model"))
 
 
+def combine_visit_sources(spark, tables_dir):
+    """Web, legacy and app visits side by side, written as one table."""
+    sessions = table(spark, tables_dir, "app_sessions")
+    return combined.combine_visits(_visits(spark, tables_dir), _lines(spark, tables_dir), sessions, scratch_dir(spark, "all-visits"))
+
+
 def expand_app_sessions(spark, tables_dir):
     """Filled cells of the wide session tables; their JSON columns are found in the data."""
     sessions = table(spark, tables_dir, "app_sessions")
