@@ -7,7 +7,7 @@ import pytest
 from visitflow.operators.clean import iqr_outliers
 from visitflow.operators.profile import boxplot_stats, hits_distribution, profile_numeric, profile_text, top_values
 from visitflow.plans import runs
-from visitflow.sources.exports import read_salvage, read_tolerant
+from visitflow.sources.exports import conform_columns, quarantine_lines, read_salvage, read_tolerant
 
 
 def _nums(spark, values):
@@ -86,3 +86,14 @@ def test_record_assembly_does_not_depend_on_blocks(spark, data_dir):
     whole = sorted(tuple(r) for r in assemble_records(decoded).collect())
     tiny = sorted(tuple(r) for r in assemble_records(decoded, block_rows=2).collect())
     assert whole == tiny and len(whole) > 900
+
+
+def test_salvage_reads_each_file_by_its_own_header(spark):
+    # Made-up exports: the same columns in two orders, and one file with a column more.
+    files = {"a": ["x,y", "1,2", "3", "4,5,6"], "b": ["y,x\r", "2,1", "7,8,9"], "c": ["\ufeffz,x,y", "0,1,2", "0,1,2,3"]}
+    rows = [(name, n, bytearray(text.encode())) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line binary")
+    kept = {(r.file_name, r.line_no): (r.x, r.y, r.z) for r in read_salvage(lines).collect()}
+    assert kept == {("a", 2): ("1", "2", None), ("a", 3): ("3", None, None), ("b", 2): ("1", "2", None), ("c", 2): ("1", "2", "0")}
+    assert {(r.file_name, r.line_no, r.reason) for r in quarantine_lines(lines).collect()} == {(f, n, "too_many_fields") for f, n in (("a", 4), ("b", 3), ("c", 3))}
+    assert {(r.file_name, r.line_no): (r.extra_fields, r.x) for r in conform_columns(lines).where("extra_fields > 0").collect()} == {("a", 4): (1, "4"), ("b", 3): (1, "8"), ("c", 3): (1, "1")}

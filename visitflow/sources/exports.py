@@ -6,7 +6,7 @@ without ``\\n``). Line 1 of each file is its header. Two readers are offered:
 
 * :func:`read_tolerant` assembles records (a quoted field may span lines), decodes each
   file in the encoding its bytes show, pads short records and rejects long ones;
-* :func:`read_salvage` treats each non-blank line as a record, replaces undecodable
+* :func:`read_salvage` treats each non-blank line as a record, named by its own file's header, replaces undecodable
   bytes, and quarantines lines with an unbalanced quote or too many fields.
 
 Both keep every column as text, so nothing is lost to type inference.
@@ -81,35 +81,59 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     return decoded.where((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
-def _salvage_classified(lines: DataFrame, width: int) -> DataFrame:
+def _other_headers(lines: DataFrame, names: list[str]) -> DataFrame:
+    """``file_name, header`` of the files whose line 1 names other columns than ``names``, or in another order."""
+    text = _strip_line(F.make_valid_utf8(_raw_text(F.col("line"))), F.col("line_no"))
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.split(F.min(text), ",").alias("header"))
+    return headers.where(F.array_join("header", ",") != ",".join(names))
+
+
+def all_header_names(lines: DataFrame) -> list[str]:
+    """Column names of all files: those of :func:`header_names`, then any that only other files have."""
+    names = header_names(lines)
+    more = _other_headers(lines, names).select(F.explode("header").alias("name")).distinct().collect()
+    return names + sorted({r["name"] for r in more} - set(names))
+
+
+def _salvage_classified(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Data lines with their ``fields`` in the order of ``names``, how many fields their own file's header
+    doesn't name (``extra``), and the ``reason`` why a line can't be parsed."""
     d = salvage_lines(lines).withColumn("fields", CF.salvage_fields(F.col("text")))
+    others = _other_headers(lines, names)
+    width, fields = F.lit(len(names)), F.col("fields")
+    if not others.isEmpty():
+        d = d.join(others, "file_name", "left")
+        own = F.col("header").isNotNull()
+        width = F.when(own, F.size("header")).otherwise(width)
+        placed = F.array(*[F.get("fields", (F.array_position("header", name) - 1).cast("int")) for name in names])
+        fields = F.when(own, placed).otherwise(fields)
+    extra = F.greatest(F.size("fields") - width, F.lit(0)).cast("bigint")
     balanced = CF.unescaped_quotes(F.col("text")) % 2 == 0
-    reason = F.when(~balanced, "unbalanced_quote").when(F.size("fields") > width, "too_many_fields")
-    return d.withColumn("reason", reason)
+    reason = F.when(~balanced, "unbalanced_quote").when(F.col("extra") > 0, "too_many_fields")
+    return d.withColumn("extra", extra).withColumn("reason", reason).withColumn("fields", fields)
 
 
 def quarantine_lines(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Data lines that cannot be parsed: ``file_name, line_no, raw, reason``."""
-    names = names or header_names(lines)
+    names = names or all_header_names(lines)
     trimmed = F.regexp_replace(F.col("text"), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
-    q = _salvage_classified(lines, len(names)).where(F.col("reason").isNotNull())
+    q = _salvage_classified(lines, names).where(F.col("reason").isNotNull())
     return q.select("file_name", "line_no", trimmed.alias("raw"), "reason")
 
 
 def read_salvage(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Kept data lines as records: ``file_name, line_no`` and every column as text."""
-    names = names or header_names(lines)
-    kept = _salvage_classified(lines, len(names)).where(F.col("reason").isNull())
+    names = names or all_header_names(lines)
+    kept = _salvage_classified(lines, names).where(F.col("reason").isNull())
     return kept.select("file_name", "line_no", *_pad(F.col("fields"), names))
 
 
 def conform_columns(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Balanced-quote data lines cut or padded to the header's columns, with the number
     of fields dropped beyond the last column."""
-    names = names or header_names(lines)
-    d = _salvage_classified(lines, len(names)).where(F.col("reason").isNull() | (F.col("reason") == "too_many_fields"))
-    extra = F.greatest(F.size("fields") - len(names), F.lit(0)).cast("bigint")
-    return d.select("file_name", "line_no", extra.alias("extra_fields"), *_pad(F.col("fields"), names))
+    names = names or all_header_names(lines)
+    d = _salvage_classified(lines, names).where(F.col("reason").isNull() | (F.col("reason") == "too_many_fields"))
+    return d.select("file_name", "line_no", F.col("extra").alias("extra_fields"), *_pad(F.col("fields"), names))
 
 
 # Tolerant: records may span lines -------------------------------------------------
