@@ -2,8 +2,10 @@
 
 import csv
 import glob
+from pathlib import Path
 
 from visitflow.plans.etl import run_visit_etl
+from visitflow.session import checkpoint_root, discard, stored
 
 HEADER = "visit_id,visit_date,channel,revenue,device,hits"
 HITS = '"[{""page"": {""path"": ""/A""}}' + ', {""type"": ""X""}' * 3 + ']"'
@@ -53,3 +55,24 @@ def test_damaged_files_give_clean_rows_and_every_report(spark, tmp_path):
     assert {r["column"] for r in reports["final_columns"]} == {name for _, name in got}
     assert (reports["summary"][0]["rows_processed"], reports["summary"][0]["outlier_rows"]) == (3, 1)
     assert [(r["row"], r["hits_count"]) for r in reports["top_outliers"]] == [(3, 4)]
+
+
+def test_only_the_result_stays_in_the_scratch_folder(spark, tmp_path):
+    write(tmp_path / "in", "a.csv", ['01,2026-03-05,Direct,1.5,{},[]', "02,2026-03-06,EMAIL,2,{},[],extra"])
+    scratch = Path(checkpoint_root(spark))
+    before = set(scratch.iterdir())
+    result = run_visit_etl(spark, str(tmp_path / "in"), str(tmp_path / "out"), read_mode="tolerant")
+    left = {path.name.rsplit("-", 1)[0] for path in set(scratch.iterdir()) - before}
+    assert "cleaned" in left and not left & {"raw-records", "expanded", "staged"}
+    assert {r.row for r in result.collect()} == {1}
+    assert (tmp_path / "in" / "file=a.csv" / "part.csv").exists()
+
+
+def test_discard_leaves_files_that_it_did_not_store(spark, tmp_path):
+    given = str(tmp_path / "given")
+    spark.range(3).write.parquet(given)
+    kept = stored(spark.range(3), "kept")
+    both = stored(spark.range(5), "both")
+    discard(spark.read.parquet(given).union(both))
+    assert spark.read.parquet(given).count() == kept.count() == 3
+    assert not any(Path(checkpoint_root(spark)).glob("both-*"))
