@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from visitflow.functions.jsoncells import json_text, parse_columns
+from visitflow.functions.jsoncells import _constants_to_json, json_text, parse_columns
 from visitflow.operators.flatten import object_pairs
 
 
@@ -47,3 +47,14 @@ def test_python_numbers(spark):
     for cell, text in zip(cells, whole, strict=True):
         assert json.loads(text) == json.loads(json.dumps(ast.literal_eval(cell)))
     assert _pairs(spark, [r"{'a': '\N{EM DASH}'}", "{'a': 5..}", "{'a': .}", "{'a': 1.2.}"])[0] == [None] * 4
+
+
+def test_constants_change_outside_strings_only_however_long_the_cell(spark):
+    # Made-up literals: words that look like constants inside strings, and long stretches without any constant.
+    values = [{"a": "None, 'b': True", "b": None, "c": "it's False"}] + [{"k": "x", "n": i} for i in range(40_000)] + [{"d": [True, False, None]}]
+    cells = [repr(values), repr(values[1:]), repr(values)[:-1]]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    changed = [r[0] for r in rows.select(_constants_to_json(F.col("c"))).collect()]
+    assert changed[0] == cells[0].replace("'b': None", "'b': null").replace("[True, False, None]", "[true, false, null]")
+    found = [r[0] for r in parse_columns(rows, ["c"]).select(json_text(F.col("c_v"))).collect()]
+    assert [json.loads(t) if t else t for t in found] == [values, values[1:], None]
